@@ -187,6 +187,31 @@ def bom_rows_for_mode(exploded: DataFrame, mode: str = "all", flags=(True,)) ->
     return rows
 
 
+def component_lines(direct: DataFrame, exploded: DataFrame, products: DataFrame,
+                    mode: str = "all", flags=(True,), collapse: bool = False,
+                    grain: tuple[str, ...] = ("day",)) -> DataFrame:
+    """Component quantity consumed by sold kits, per input and ``grain``.
+
+    ``direct`` holds sold quantity ``sold`` per (``product_code``, grain).
+    BOM rows are totalled per (top SKU, input) first, so the join fans out
+    once per input, not once per BOM row.  Inputs that are active products
+    are converted to their default unit.
+    """
+    grain = list(grain)
+    rows = bom_rows_for_mode(exploded, mode, flags).select("topSku", "input", "quantity", "UoM")
+    if collapse:
+        rows = rows.distinct()
+    active = products.filter(F.col("active")).select(F.col("code").alias("input"), "default_uom_name")
+    per_unit = (rows.join(active, "input", "left")
+                .select("topSku", "input",
+                        convert_uom(F.col("quantity"), F.col("UoM"), F.col("default_uom_name")).alias("q"))
+                .groupBy("topSku", "input").agg(F.sum("q").alias("per_unit")))
+    return (direct.join(per_unit, direct["product_code"] == per_unit["topSku"])
+            .filter(F.col("input").isNotNull())
+            .select(F.col("input").alias("product_code"), *grain,
+                    (F.col("sold") * F.col("per_unit")).alias("component_qty")))
+
+
 def component_demand(sales: DataFrame, exploded: DataFrame, products: DataFrame,
                      mode: str = "all", flags=(True,), collapse: bool = False,
                      grain: tuple[str, ...] = ("day",)) -> DataFrame:
@@ -194,26 +219,13 @@ def component_demand(sales: DataFrame, exploded: DataFrame, products: DataFrame,
 
     ``sales`` has ``product_code``, ``quantity`` and the grain columns.  Sales
     are totalled per (SKU, grain) before the join with the BOM rows, so a hot
-    SKU contributes one row per grain value, not one per line; BOM rows are
-    totalled per (top SKU, input).  Inputs that are active products are
-    converted to their default unit.
+    SKU contributes one row per grain value, not one per line.
     """
     grain = list(grain)
     direct = (sales.filter(F.col("product_code").isNotNull())
               .groupBy("product_code", *grain).agg(F.sum("quantity").alias("sold")))
-    rows = bom_rows_for_mode(exploded, mode, flags).select("topSku", "input", "quantity", "UoM")
-    if collapse:
-        rows = rows.distinct()
-    active = products.filter(F.col("active")).select(F.col("code").alias("input"), "default_uom_name")
-    per_unit = (rows.join(active, "input", "left")
-                .select("topSku", "input",
-                        convert_uom(F.col("quantity"), F.col("UoM"), F.col("default_uom_name")).alias("q"))
-                .groupBy("topSku", "input").agg(F.sum("q").alias("per_unit")))
-    component = (direct.join(per_unit, direct["product_code"] == per_unit["topSku"])
-                 .filter(F.col("input").isNotNull())
-                 .select(F.col("input").alias("product_code"), *grain,
-                         F.lit(0.0).alias("direct_qty"),
-                         (F.col("sold") * F.col("per_unit")).alias("component_qty")))
+    component = (component_lines(direct, exploded, products, mode, flags, collapse, tuple(grain))
+                 .withColumn("direct_qty", F.lit(0.0)))
     both = direct.select("product_code", *grain, F.col("sold").alias("direct_qty"),
                          F.lit(0.0).alias("component_qty")).unionByName(component)
     return (both.groupBy("product_code", *grain)
@@ -265,12 +277,12 @@ def popularity_class(orders: DataFrame, products: DataFrame, as_of="2024-06-30",
 def latest_stock(snapshots: DataFrame, warehouses=("HQ",)) -> DataFrame:
     """Available stock per product on the latest snapshot day of the chosen warehouses.
 
-    Repeated snapshot rows count once.  The latest day is a one-row
-    aggregate joined back (no driver round trip).
+    Repeated snapshot rows count once.  The latest day is a scalar subquery
+    evaluated once by the executors (no driver round trip in the plan).
     """
     rows = snapshots.filter(F.col("warehouse_code").isin(*warehouses))
-    last = rows.agg(F.max("date_recorded").alias("date_recorded"))
-    return (rows.join(F.broadcast(last), "date_recorded").distinct()
+    last = rows.agg(F.max("date_recorded")).scalar()
+    return (rows.filter(F.col("date_recorded") == last).distinct()
             .groupBy(F.col("product").alias("code"))
             .agg(F.sum(F.coalesce(F.col("qty_available"), F.lit(0.0))).alias("available")))
 
@@ -314,8 +326,7 @@ def kit_availability(boms: DataFrame, snapshots: DataFrame, parent_warehouse: st
     """Single-level kit check on the latest snapshot day: buildable units and components in stock."""
     edges = (bom_edges(boms).filter(F.col("output").isNotNull())
              .select(F.col("output").alias("parent"), F.col("input").alias("child"), "quantity"))
-    last = snapshots.agg(F.max("date_recorded").alias("date_recorded"))
-    today = snapshots.join(F.broadcast(last), "date_recorded")
+    today = snapshots.filter(F.col("date_recorded") == snapshots.agg(F.max("date_recorded")).scalar())
     stock = today.select(F.col("product").alias("child"), F.col("qty_available").alias("available"))
     pairs = edges.join(stock, "child", "left")
     per_pair = (pairs.groupBy("parent")

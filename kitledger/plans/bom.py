@@ -163,10 +163,17 @@ firm_sales AS (
 )"""
 
 
-def component_sql(sales_cte: str, mode_filter: str, collapse: bool, grain: str = "day") -> str:
-    """Reference SQL for direct plus component demand from a ``sales`` CTE (product_code, quantity, grain)."""
-    bom_rows = f"SELECT {'DISTINCT ' if collapse else ''}topSku, input, quantity, UoM FROM exploded WHERE sequence = 10 AND {mode_filter}"
-    g = f", {grain}" if grain else ""
+def component_sql(sales_cte: str, mode_filter: str, collapse: bool, grain="day") -> str:
+    """Reference SQL for direct plus component demand.
+
+    ``sales_cte`` defines ``sales`` (product_code, quantity, grain columns);
+    the chain ends with CTEs ``comp`` (component rows) and ``demand``.
+    """
+    cols = [grain] if isinstance(grain, str) and grain else list(grain or [])
+    bom_rows = (f"SELECT {'DISTINCT ' if collapse else ''}topSku, input, quantity, UoM "
+                f"FROM exploded WHERE sequence = 10 AND {mode_filter}")
+    g = "".join(f", {c}" for c in cols)
+    dg = "".join(f", d.{c}" for c in cols)
     return f"""
 WITH RECURSIVE {EXPLODED_CTE},
 {FIRM_SALES_CTE},
@@ -178,7 +185,7 @@ conv AS (
   FROM bom_rows r LEFT JOIN (SELECT * FROM products WHERE active) p ON p.code = r.input
 ),
 comp AS (
-  SELECT c.input AS product_code{', d.' + grain if grain else ''}, d.sold * c.q AS cq
+  SELECT c.input AS product_code{dg}, d.sold * c.q AS cq
   FROM direct d JOIN conv c ON c.topSku = d.product_code WHERE c.input IS NOT NULL
 ),
 both_ AS (
