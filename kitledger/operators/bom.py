@@ -363,3 +363,50 @@ def bom_where_used(products: DataFrame, exploded: DataFrame) -> DataFrame:
     cols = ["in_boms", "in_top_boms", "out_boms", "out_top_boms", "any_top_boms"]
     return (active.join(counts, "product_code", "left")
             .select("product_code", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]))
+
+
+# Product codes that are never merchandise.
+NON_MERCHANDISE_CODES = ("SS20", "EMPTYBIN", "BININSERTS", "FAIRE-COMMISSIOON")
+# Lower-case variant-name patterns (SQL LIKE) of non-merchandise products:
+# labels, stickers, cards, shipping, commissions, discounts, taxes, credits,
+# services, boxes, points, tooling and test items.
+NON_MERCHANDISE_NAME_PATTERNS = (
+    "% label%", "% sticker%", "% card%", "%shipping%", "% comission%", "%discount%", "% tax%",
+    "% credit%", "%service%", "% box%", "%points", "tooling", "devtest%", "% test%",
+)
+
+
+def product_vitals(products: DataFrame, exploded: DataFrame) -> DataFrame:
+    """Zero-one flags per active SKU, joined to its BOM where-used counts.
+
+    non_merchandise: gift card, consumable, a listed code or a name rule;
+    currently_salable: an active listing and not consumable;
+    previously_salable: a failed, draft or disabled listing and no active one;
+    purchasable: the product has a supplier, or is some supplier's item code;
+    is_input / is_output: it appears in that role in the exploded BOM.
+    """
+    active = products.filter(F.col("active"))
+    name = F.lower(F.col("variant_name"))
+    non_merch = (F.coalesce(F.col("is_gift_card"), F.lit(False)) | F.col("code").isin(*NON_MERCHANDISE_CODES)
+                 | F.coalesce(F.col("is_consumable"), F.lit(False)))
+    for pattern in NON_MERCHANDISE_NAME_PATTERNS:
+        non_merch = non_merch | F.coalesce(name.like(pattern), F.lit(False))
+    has_active = F.exists("listings", lambda l: l["state"] == "active")
+    has_old = F.exists("listings", lambda l: l["state"].isin("failed", "draft", "disabled"))
+    supplier_codes = (products.select(F.explode("suppliers").alias("s"))
+                      .select(F.col("s.code").alias("code")).filter(F.col("code").isNotNull()).distinct()
+                      .withColumn("_supplied", F.lit(True)))
+    inputs = exploded.select(F.col("input").alias("code")).distinct().withColumn("_in", F.lit(1))
+    outputs = exploded.select(F.col("output").alias("code")).distinct().withColumn("_out", F.lit(1))
+    flags = (active.join(supplier_codes, "code", "left").join(inputs, "code", "left")
+             .join(outputs, "code", "left")
+             .select(F.col("code").alias("product_code"), "variant_name",
+                     non_merch.cast("int").alias("non_merchandise"),
+                     (has_active & ~F.coalesce(F.col("is_consumable"), F.lit(False))).cast("int")
+                     .alias("currently_salable"),
+                     (has_old & ~has_active).cast("int").alias("previously_salable"),
+                     ((F.size("suppliers") > 0) | F.coalesce(F.col("_supplied"), F.lit(False))).cast("int")
+                     .alias("purchasable"),
+                     F.coalesce(F.col("_in"), F.lit(0)).alias("is_input"),
+                     F.coalesce(F.col("_out"), F.lit(0)).alias("is_output")))
+    return flags.join(bom_where_used(products, exploded), "product_code")
