@@ -47,7 +47,7 @@ def utc_civil_to_zone(ts_ntz: Column, zone: str) -> Column:
 
 def instant_to_zone(ts: Column, zone: str) -> Column:
     """Civil time in ``zone`` of an instant (timestamp with zone)."""
-    return F.convert_timezone(F.lit(zone), ts)
+    return F.convert_timezone(None, F.lit(zone), ts)
 
 
 def utc_date(ts: Column) -> Column:
