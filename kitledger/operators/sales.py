@@ -239,3 +239,34 @@ def order_exceptions(orders: DataFrame, as_of="2024-06-30",
                     F.lit("Exception").alias("status"),
                     F.concat(F.lit('<a href="'), F.lit(url_template), ref, F.lit('">'),
                              F.col("order_reference"), F.lit("</a>")).alias("link")))
+
+
+def revenue_vs_daily_index(demand: DataFrame, index: DataFrame, company_label_name: str) -> DataFrame:
+    """Daily revenue of one company beside a daily index's open, high, low and close.
+
+    ``demand`` is ``demand_sales`` output; ``index`` has ``index_date`` and
+    ``open/high/low/close``.  Revenue is totalled per day before the join;
+    days without a quote drop out (inner join).
+    """
+    daily = (demand.filter(F.col("company_label") == company_label_name)
+             .groupBy("company_label", "order_date").agg(F.sum("amount").alias("amount")))
+    return (daily.join(index.withColumnRenamed("index_date", "order_date"), "order_date")
+            .select(F.col("company_label").alias("company_name"), "order_date", "amount",
+                    "open", "high", "low", "close"))
+
+
+def revenue_vs_monthly_index(demand: DataFrame, index: DataFrame, company_label_name: str) -> DataFrame:
+    """Monthly revenue stacked with a monthly index as (name, year, month, value, dt).
+
+    ``index`` has ``location``, ``time`` ('YYYY-MM') and ``value``.
+    """
+    monthly = (demand.filter(F.col("company_label") == company_label_name)
+               .groupBy(F.col("company_label").alias("name"), F.year("order_date").alias("year"),
+                        F.month("order_date").alias("month"))
+               .agg(F.sum("amount").alias("value")))
+    idx = index.select(F.col("location").alias("name"),
+                       F.split_part(F.col("time"), F.lit("-"), F.lit(1)).cast("int").alias("year"),
+                       F.split_part(F.col("time"), F.lit("-"), F.lit(2)).cast("int").alias("month"),
+                       F.col("value").cast("double").alias("value"))
+    return (monthly.unionByName(idx)
+            .withColumn("dt", F.make_date(F.col("year"), F.col("month"), F.lit(1))))

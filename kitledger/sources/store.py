@@ -55,6 +55,23 @@ class TableStore:
         rows = (log.groupBy("table").agg(F.max_by("version", "seq").alias("version")).collect())
         return {r["table"]: r["version"] for r in rows}
 
+    def stamps(self) -> dict[str, str]:
+        """Build stamp of every table's latest log record ('' when cleared)."""
+        log = self._log()
+        if log is None:
+            return {}
+        rows = log.groupBy("table").agg(F.max_by("stamp", "seq").alias("stamp")).collect()
+        return {r["table"]: r["stamp"] or "" for r in rows}
+
+    def clear_stamps(self, tables: list[str]) -> None:
+        """Mark tables stale so the next ``refresh_if_stale`` rebuilds them (versions stay)."""
+        current = self.versions()
+        seq = time.time_ns()
+        records = [(t, current[t], seq, "") for t in tables if t in current]
+        if records:
+            (self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1)
+             .write.mode("append").json(self.log_path))
+
     def exists(self, table: str) -> bool:
         return table in self.versions()
 
@@ -85,13 +102,15 @@ class TableStore:
 
 def refresh_if_stale(store: TableStore, table: str, build, as_of, force: bool = False,
                      stamp_column: str = "ts") -> DataFrame:
-    """Rebuild ``table`` with ``build()`` unless its newest stamp is ``as_of``.
+    """Rebuild ``table`` with ``build()`` unless it was already built for ``as_of``.
 
-    The freshness check is one aggregate over the stored table.  A rebuild is
-    written as a new version and published before it is returned.
+    The table is fresh when its stamp has not been cleared and its newest
+    ``stamp_column`` value is ``as_of`` (one aggregate over the stored
+    table).  A rebuild is written as a new version and published before it
+    is returned; a run stopped before publishing leaves the old version.
     """
     stored = store.read(table)
-    if stored is not None and not force:
+    if stored is not None and not force and store.stamps().get(table, "") != "":
         newest = stored.agg(F.max(stamp_column).alias("m")).collect()[0]["m"]
         if newest is not None and str(newest) == str(as_of):
             return stored

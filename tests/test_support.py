@@ -95,3 +95,8 @@ def test_repair_and_patch(spark):
     fixes = spark.createDataFrame([(1, None), (9, 5.0)], "k long, f double")
     patched = mops.patch_from_corrections(df, fixes, ["k"], ["f"]).orderBy("k").collect()
     assert [(r.k, r.f) for r in patched] == [(1, None), (2, 0.0), (3, None)]
+
+
+def test_patch_company_names_matches_sql(spark, sf, duck, matches_sql):
+    from kitledger.plans import maintenance
+    matches_sql(maintenance.patch_from_corrections(spark, sf), duck, maintenance.PATCH_FROM_CORRECTIONS_SQL)
