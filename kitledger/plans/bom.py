@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitledger.functions.uom import uom_case_sql
 from kitledger.operators import bom as ops
 from kitledger.operators.orders import CURRENT_ORDERS_SQL, current_orders
+from kitledger.sources.store import TableStore, refresh_if_stale
 from kitledger.sources.tables import Tables
 
 
-def exploded(spark: SparkSession, base: str, as_of="2024-06-30") -> DataFrame:
+def build_exploded(spark: SparkSession, base: str, as_of="2024-06-30") -> DataFrame:
+    """Compute the BOM explosion from the tables."""
     t = Tables(spark, base)
     return ops.explode_bom(ops.bom_edges(t.production_boms), t.products, as_of=as_of)
 
 
+def exploded(spark: SparkSession, base: str, as_of="2024-06-30") -> DataFrame:
+    """The exploded BOM table for ``as_of``, built at most once per day and folder.
+
+    Reports read the stored daily explosion (kept in the session's table
+    store, one table per source folder) and rebuild it only when it is not
+    stamped with ``as_of``.
+    """
+    store = TableStore.default(spark)
+    name = "exploded_bom_" + hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
+    return refresh_if_stale(store, name, lambda: build_exploded(spark, base, as_of), as_of)
+
+
 def bom_edges(spark: SparkSession, base: str) -> DataFrame:
     """Active BOMs flattened to one row per input and output pair."""
     return ops.bom_edges(Tables(spark, base).production_boms)
@@ -29,7 +45,7 @@ def normalize_uom(spark: SparkSession, base: str) -> DataFrame:
 
 def explode_bom(spark: SparkSession, base: str) -> DataFrame:
     """Multi-level BOM explosion to level 10 with top SKU, BOM and flags."""
-    return exploded(spark, base)
+    return build_exploded(spark, base)
 
 
 def kit_hierarchy(spark: SparkSession, base: str) -> DataFrame:
