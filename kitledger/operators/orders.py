@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Order states that never count as demand.
@@ -15,16 +15,21 @@ INTERCOMPANY_SUFFIX = "Intercompany Transfer"
 SHIPPING_CODES = ("Shipping", "SHIPPING", "Shipping Fee", "ship-expedited", "Shipping ", "Ship Charge")
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
+def current_orders(orders: DataFrame, where: Column | None = None) -> DataFrame:
     """Latest export of each order: greatest ``write_date``, ties to the highest export ``id``.
 
-    The order export re-sends an order with a new ``id`` when it changes, and
-    may repeat a row exactly.  ``row_number() == 1`` lets Spark apply a
-    partial per-partition limit before the shuffle on ``order_id``.
+    The order export re-sends an order with a new ``id`` when it changes and
+    may repeat a row exactly.  The winning export id per order is found on
+    three narrow columns with a ``max_by`` aggregate (combined map-side, so
+    only one row per order and partition is shuffled).  The wide rows are
+    then read once, filtered by ``where`` (a predicate on the order's own
+    columns, pushed into the Parquet scan), and kept when they are the
+    winner; exact copies of a winning row count once.
     """
-    w = Window.partitionBy("order_id").orderBy(F.col("write_date").desc(), F.col("id").desc())
-    return (orders.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") == 1).drop("_rn"))
+    latest = (orders.select("order_id", "id", "write_date")
+              .groupBy("order_id").agg(F.max_by("id", F.struct("write_date", "id")).alias("id")))
+    rows = orders if where is None else orders.filter(where)
+    return rows.join(latest, ["order_id", "id"], "left_semi").dropDuplicates(["order_id", "id"])
 
 
 def is_valid(state: str = "state") -> Column:

@@ -64,13 +64,15 @@ def component_demand(spark: SparkSession, base: str) -> DataFrame:
 def product_velocity(spark: SparkSession, base: str) -> DataFrame:
     """Units sold per SKU over the 90 days to 2024-06-30 including kit components, with grade."""
     t = Tables(spark, base)
-    return ops.product_velocity(current_orders(t.sales_orders), exploded(spark, base), t.products)
+    recent = F.col("order_date") >= F.lit("2024-04-01").cast("date")
+    return ops.product_velocity(current_orders(t.sales_orders, recent), exploded(spark, base), t.products)
 
 
 def popularity_class(spark: SparkSession, base: str) -> DataFrame:
     """Every active product graded A-E by its daily sales over the last 90 days."""
     t = Tables(spark, base)
-    return ops.popularity_class(current_orders(t.sales_orders), t.products)
+    recent = F.col("order_date") >= F.lit("2024-04-01").cast("date")
+    return ops.popularity_class(current_orders(t.sales_orders, recent), t.products)
 
 
 def buildable_quantity(spark: SparkSession, base: str) -> DataFrame:

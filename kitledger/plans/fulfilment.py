@@ -32,13 +32,15 @@ def planned_ship_date(spark: SparkSession, base: str) -> DataFrame:
 def days_to_ship(spark: SparkSession, base: str) -> DataFrame:
     """Days to ship for orders of the 30 days to 2024-06-30."""
     t = Tables(spark, base)
-    return ops.days_to_ship(current_orders(t.sales_orders), t.shipments)
+    recent = F.col("order_date") >= F.lit("2024-05-31").cast("date")
+    return ops.days_to_ship(current_orders(t.sales_orders, recent), t.shipments)
 
 
 def orders_vs_shipments(spark: SparkSession, base: str) -> DataFrame:
     """HQ ship orders since 2024 against orders shipped from operated warehouses."""
     t = Tables(spark, base)
-    return ops.orders_vs_shipments(current_orders(t.sales_orders), t.shipments)
+    since = F.col("order_date") >= F.lit("2024-01-01").cast("date")
+    return ops.orders_vs_shipments(current_orders(t.sales_orders, since), t.shipments)
 
 
 def ordered_not_shipped(spark: SparkSession, base: str) -> DataFrame:
