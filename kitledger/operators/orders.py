@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Order states that never count as demand.
@@ -63,3 +63,26 @@ current_orders AS (
   SELECT * FROM sales_orders
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY write_date DESC, id DESC) = 1
 )"""
+
+
+def running_number(rows: DataFrame, key: list[str], bucket: Column, order: list[Column],
+                   name: str) -> DataFrame:
+    """``row_number()`` per ``key`` in (``bucket``, *order*) order, without one task per key.
+
+    A single key (a marketplace account, a wholesale buyer) can own a large
+    share of all rows, and a window partitioned by that key alone would sort
+    all of them in one task.  Rows are instead numbered inside (key, bucket)
+    groups and shifted by the row count of the key's earlier buckets.  The
+    shift is a window over one row per (key, bucket), so with a day bucket a
+    key contributes at most one row per calendar day to it.  ``bucket`` must
+    be non-null and must not decrease along ``order``.
+    """
+    bucketed = rows.withColumn("_bucket", bucket)
+    counts = bucketed.groupBy(*key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    local = F.row_number().over(Window.partitionBy(*key, "_bucket").orderBy(*order))
+    return (bucketed.withColumn("_local", local)
+            .join(offsets, [*key, "_bucket"])
+            .withColumn(name, (F.col("_before") + F.col("_local")).cast("long"))
+            .drop("_bucket", "_local", "_before"))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.functions.company import company_label
 from kitledger.functions.dates import lit_date, shift_hours
 from kitledger.operators.orders import (SHIPPING_CODES, is_external, is_valid,
-                                        order_lines, starts_with_ship)
+                                        order_lines, running_number, starts_with_ship)
 
 # Channels renamed in demand reports (old name -> reported name).
 DEFAULT_CHANNEL_ALIASES = {"Web Store (legacy)": "Web Store"}
@@ -147,8 +147,9 @@ def customer_nth_order(orders: DataFrame, since="2022-01-01", marketplace_custom
     """Number each customer's orders by confirmation time and tag each line.
 
     Ranks are computed on one row per order (not per line) and joined back,
-    so the window sorts orders only; the per-customer maximum is a plain
-    aggregate with map-side combine.
+    split by confirmation day so one large customer is spread over many
+    tasks; the per-customer maximum is a plain aggregate with map-side
+    combine.
     """
     header = ["customer_id", "order_id", "order_number", "confirmation_time"]
     kept = orders.filter(is_valid() & is_external() & (F.col("order_date") >= lit_date(since))
@@ -157,12 +158,15 @@ def customer_nth_order(orders: DataFrame, since="2022-01-01", marketplace_custom
              .filter((F.col("line_type") == "sale") & (F.col("quantity") > 0)
                      & ~starts_with_ship(F.col("product_code")))
              .select(*header, "product_code", "quantity", "amount"))
-    ranked_orders = (lines.select(*header).distinct()
-                     .withColumn("nth_order", F.dense_rank().over(
-                         Window.partitionBy("customer_id").orderBy(
-                             F.col("confirmation_time").asc_nulls_last(),
-                             F.col("order_number").asc_nulls_last(),
-                             F.col("order_id").asc())).cast("long")))
+    # The order key ends with the order id, so ranks have no ties and equal
+    # row numbers; they are computed per confirmation day to split customers
+    # with very many orders (unconfirmed orders come last).
+    last_day = F.lit(dt.date(9999, 12, 31))
+    ranked_orders = running_number(
+        lines.select(*header).distinct(), ["customer_id"],
+        F.coalesce(F.to_date("confirmation_time"), last_day),
+        [F.col("confirmation_time").asc_nulls_last(), F.col("order_number").asc_nulls_last(),
+         F.col("order_id").asc()], "nth_order")
     counts = ranked_orders.groupBy("customer_id").agg(F.max("nth_order").alias("order_count"))
     ranked = ranked_orders.join(counts, "customer_id").select("order_id", "nth_order", "order_count")
     return (lines.join(ranked, "order_id")
