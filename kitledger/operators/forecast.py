@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitledger.functions.dates import NEW_YORK, instant_to_zone, iso_period, lit_date
+from kitledger.session import scratch_root
 
 STAGE_COLUMNS = ["company_name", "product_code", "week_num", "qty", "week_period", "run_date", "active",
                  "mqty", "confidency_level", "previous_actual", "sid"]
@@ -175,39 +176,59 @@ def demand_forecast(series: DataFrame, holiday_dates: DataFrame, as_of="2024-06-
 
     Spark fills the missing days of each SKU's history with 0, clips spikes
     above mean + ``spike_sd`` standard deviations, and estimates a quarterly
-    factor per SKU and one holiday factor (grouped aggregates).  Each SKU's
-    last ``series_length`` adjusted days then go to one ``applyInPandas``
-    task, bounded by the series length, which fits an autoregression on the
-    differenced series; the forecast is re-scaled by the factors of the
-    future days.  This approximates a seasonal ARIMA; it is not a numerical
-    match for any hosted model.
+    factor per SKU and one holiday factor.  Each SKU's last ``series_length``
+    adjusted days then go to one ``applyInPandas`` group, bounded by the
+    series length, which fits an autoregression on the differenced series;
+    the forecast is re-scaled by the factors of the future days.  This
+    approximates a seasonal ARIMA; it is not a numerical match for any
+    hosted model.
+
+    The day grid is hash-partitioned by SKU once; per-SKU and per-quarter
+    statistics are windows over that partitioning, and the scored grid is
+    checkpointed once, so the input series is computed a single time for
+    all consumers.  The fit input is hash-partitioned by SKU into the
+    session's shuffle partition count: a fixed count, so adaptive execution
+    does not merge the compute-heavy fits into a few tasks because their
+    input is small.  A SKU's grid rows are bounded by the days since its
+    first sale.
     """
+    spark = series.sparkSession
+    scratch_root(spark)
     a = lit_date(as_of)
-    first = series.groupBy("product_code").agg(F.min("day").alias("_first"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One row per SKU is small, so the grid it explodes into is spread
+    # explicitly instead of inheriting a partition count sized for the
+    # aggregate's output.
+    first = (series.groupBy("product_code").agg(F.min("day").alias("_first"))
+             .repartition(parts, "product_code"))
     grid = first.select("product_code", F.explode(F.sequence(F.col("_first"), a)).alias("day"))
     hol = holiday_dates.select(F.col("dates").alias("day")).distinct().withColumn("_hol", F.lit(True))
     filled = (grid.join(series.select("product_code", "day", "sales"), ["product_code", "day"], "left")
               .join(F.broadcast(hol), "day", "left")
               .select("product_code", "day", F.coalesce(F.col("sales"), F.lit(0.0)).alias("sales"),
-                      F.coalesce(F.col("_hol"), F.lit(False)).alias("holiday")))
-    stats = filled.groupBy("product_code").agg(F.avg("sales").alias("_mean"), F.stddev_pop("sales").alias("_sd"))
-    clipped = (filled.join(stats, "product_code")
-               .withColumn("clean", F.least(F.col("sales"), F.col("_mean") + spike_sd * F.coalesce(F.col("_sd"), F.lit(0.0)))))
-    quarter = (clipped.groupBy("product_code", F.quarter("day").alias("q"))
-               .agg(F.avg("clean").alias("_qm"))
-               .join(stats.select("product_code", "_mean"), "product_code")
-               .select("product_code", "q",
-                       F.coalesce(F.try_divide(F.col("_qm"), F.col("_mean")), F.lit(1.0)).alias("qf")))
-    quarter = quarter.withColumn("qf", F.when(F.col("qf") > 0, F.col("qf")).otherwise(F.lit(1.0)))
-    hf_row = clipped.agg(F.try_divide(F.avg(F.when(F.col("holiday"), F.col("clean"))),
-                                      F.avg(F.when(~F.col("holiday"), F.col("clean")))).alias("hf"))
+                      F.coalesce(F.col("_hol"), F.lit(False)).alias("holiday"))
+              .repartition(parts, "product_code"))
+    per_sku = Window.partitionBy("product_code")
+    per_quarter = Window.partitionBy("product_code", "q")
+    mean = F.avg("sales").over(per_sku)
+    cap = mean + spike_sd * F.coalesce(F.stddev_pop("sales").over(per_sku), F.lit(0.0))
+    scored = (filled.withColumn("_mean", mean)
+              .withColumn("clean", F.least(F.col("sales"), cap))
+              .withColumn("q", F.quarter("day"))
+              .withColumn("qf", F.coalesce(F.try_divide(F.avg("clean").over(per_quarter), F.col("_mean")),
+                                           F.lit(1.0)))
+              .withColumn("qf", F.when(F.col("qf") > 0, F.col("qf")).otherwise(F.lit(1.0)))
+              .select("product_code", "day", "holiday", "clean", "q", "qf")
+              .checkpoint())
+    hf_row = scored.agg(F.try_divide(F.avg(F.when(F.col("holiday"), F.col("clean"))),
+                                     F.avg(F.when(~F.col("holiday"), F.col("clean")))).alias("hf"))
     hf = F.coalesce(hf_row.scalar(), F.lit(1.0))
     hf = F.when(hf > 0, hf).otherwise(F.lit(1.0))
     factor = F.col("qf") * F.when(F.col("holiday"), hf).otherwise(F.lit(1.0))
-    adjusted = (clipped.withColumn("q", F.quarter("day")).join(quarter, ["product_code", "q"], "left")
-                .withColumn("qf", F.coalesce(F.col("qf"), F.lit(1.0)))
-                .filter(F.col("day") > F.date_sub(a, series_length))
-                .select("product_code", "day", (F.col("clean") / factor).alias("adjusted")))
+    quarter = scored.groupBy("product_code", "q").agg(F.first("qf").alias("qf"))
+    adjusted = (scored.filter(F.col("day") > F.date_sub(a, series_length))
+                .select("product_code", "day", (F.col("clean") / factor).alias("adjusted"))
+                .repartition(parts, "product_code"))
     raw = adjusted.groupBy("product_code").applyInPandas(_fit_group(horizon, p), FORECAST_SCHEMA)
     future = (raw.withColumn("q", F.quarter("day")).join(quarter, ["product_code", "q"], "left")
               .join(F.broadcast(hol), "day", "left")
