@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kitledger.llm import words
 from kitledger.llm.components import connected_components
+from kitledger.llm.membership import rows_with_keys
 from kitledger.llm.tables import keep
 from kitledger.sources.tables import read_table
 
@@ -195,27 +196,34 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # Only documents that share a bucket are read again for their full sets.
     wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    wanted = keep(texts.join(wanted, "id", "left_semi"), "texts")
+    wanted = keep(rows_with_keys(texts, wanted, "id"), "texts")
     linked = keep(
         pairs.join(wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "text_a", "b", "text_b").mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "links")
     found = connected_components(linked)
 
-    # Buckets that still hold several components are searched block by block.
+    # Buckets that still hold several components are searched block by block.  Documents of a
+    # bucket's main component meet the others, but not each other.
     placed = (members.where("size > 2").join(found.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
-    open_buckets = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .where("low < high").select("bucket"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    placed = (placed.join(open_buckets, "bucket")
-              .withColumn("side", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-              .select("id", "component", "side", F.struct("bucket", F.least("side", "other").alias("i"),
-                                                          F.greatest("side", "other").alias("j")).alias("cell")))
-    searched = (placed.join(nodes.select("id", "signature"), "id").join(wanted, "id")
-                .groupBy("cell").applyInArrow(_search_block(shingle_words, percent), "a long, b long"))
-    joined = connected_components(linked.unionByName(keep(searched, "links")))
+    mixed = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+             .groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                    F.max("n").alias("mains"), F.sum("n").alias("all"))
+             .where("mains < all"))
+    blocks = lambda count: F.ceil(F.expr(count) / BLOCK).cast("int")
+    placed = (placed.join(mixed, "bucket")
+              .withColumn("is_main", F.col("component") == F.col("main"))
+              .withColumn("others", blocks("all - mains"))
+              .withColumn("side", F.when(F.col("is_main"), F.col("others") + F.pmod(F.xxhash64("id"), blocks("mains")))
+                          .otherwise(F.pmod(F.xxhash64("id"), F.col("others"))).cast("int"))
+              .withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("others") - 1 + F.when(
+                  F.col("is_main"), 0).otherwise(blocks("mains")))))
+              .select("id", "component", "side", F.struct("bucket", F.least("side", "meets").alias("i"),
+                                                          F.greatest("side", "meets").alias("j")).alias("cell")))
+    searched = keep(placed.join(nodes.select("id", "signature"), "id").join(wanted, "id")
+                    .groupBy("cell").applyInArrow(_search_block(shingle_words, percent), "a long, b long"), "links")
+    joined = connected_components(found.toDF("a", "b").unionByName(searched))
 
     named = (nodes.select("print", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
              .select("print", F.coalesce("component", "id").alias("component")))
