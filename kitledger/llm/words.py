@@ -29,7 +29,8 @@ def _byte_values() -> np.ndarray:
 
 
 BYTE_VALUES = _byte_values()
-IS_SPACE = BYTE_VALUES == 0
+# The same values where ASCII punctuation separates words too.
+LETTER_VALUES = BYTE_VALUES * np.array([b >= 128 or chr(b).isalnum() for b in range(256)], np.uint64)
 
 _powers: dict[str, np.ndarray] = {}
 
@@ -72,15 +73,17 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = BYTE_VALUES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash every word of a block.
 
     Returns the hashes, the byte position of each word, and per row the index
-    of its first word (one entry more than rows).  ASCII case is ignored.
+    of its first word (one entry more than rows).  ASCII case is ignored, and
+    bytes that ``table`` values at 0 stand between words.
     """
     if len(data) == 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    solid = ~IS_SPACE[data]
+    values = table[data]
+    solid = values != 0
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     row_starts = offsets[:-1][offsets[:-1] < len(data)]
@@ -89,7 +92,6 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     bounds = np.searchsorted(starts, offsets)
     if len(starts) == 0:
         return np.zeros(0, np.uint64), starts, bounds
-    values = BYTE_VALUES[data]
     values *= _power_table("up", _BASE, len(data))[:len(data)]
     hashes = np.add.reduceat(values, starts)
     hashes *= _power_table("down", _BASE_INVERSE, len(data))[starts]
