@@ -27,7 +27,15 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     hung = moved.join(least, "node").select(F.col("other").alias("u"), F.col("least").alias("v"))
     if not large:
         hung = hung.unionByName(least.select(F.col("node").alias("u"), F.col("least").alias("v")))
-    return hung.where("u > v").distinct()
+    return hung.where("u > v")
+
+
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a centre, and no centre hangs on another node."""
+    ends = (edges.select(F.col("u").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+            .unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds"))))
+    return (ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+            .where("hangs > 1 or hangs = 1 and holds = 1").isEmpty())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,12 +46,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     with a null end.  Every round is written to the shared folder, and the
     number of rounds grows with the logarithm of the longest path.
     """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct()
-    seen = None
-    while True:
-        edges = keep(_star(_star(edges, large=True), large=False), "components")
-        now = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("s")).first()
-        if now == seen or now["n"] == 0:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
-        seen = now
+    edges = keep(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct(),
+                 "components")
+    while not _is_settled(edges):
+        edges = keep(_star(_star(edges, large=True), large=False).distinct(), "components")
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -35,7 +35,7 @@ BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
 # A pair whose signatures agree in fewer bins than this share is no candidate in the
 # complete search: at a similarity of 0.75 the share has a deviation below 0.04.
 AGREEMENT = 0.55
-BLOCK = 128
+BLOCK = 256
 
 SIGNATURE_SCHEMA = "id long, n_shingles long, print binary, signature binary, bands array<long>"
 
