@@ -322,22 +322,21 @@ def buildable_quantity(exploded: DataFrame, snapshots: DataFrame, products: Data
                     "line_qty", "min_top", "min_out"))
 
 
-def kit_availability(boms: DataFrame, snapshots: DataFrame, parent_warehouse: str = "HQ") -> DataFrame:
-    """Single-level kit check on the latest snapshot day: buildable units and components in stock."""
+def kit_availability(boms: DataFrame, stock: DataFrame, parent_warehouse: str = "HQ") -> DataFrame:
+    """Single-level kit check: buildable units of each kit and whether its components are in stock.
+
+    ``stock`` has one row per product and warehouse (see ``current_stock``).
+    Every component is looked at in each warehouse that holds it.
+    """
     edges = (bom_edges(boms).filter(F.col("output").isNotNull())
              .select(F.col("output").alias("parent"), F.col("input").alias("child"), "quantity"))
-    today = snapshots.filter(F.col("date_recorded") == snapshots.agg(F.max("date_recorded")).scalar())
-    stock = today.select(F.col("product").alias("child"), F.col("qty_available").alias("available"))
-    pairs = edges.join(stock, "child", "left")
-    per_pair = (pairs.groupBy("parent")
-                .agg(F.min(F.coalesce(F.try_divide(F.col("available"), F.col("quantity")), F.lit(0.0)))
-                     .alias("_least"),
-                     F.sum(F.when(F.col("available") >= F.col("quantity"), 1).otherwise(0))
-                     .cast("long").alias("children_in_stock")))
+    available = stock.select(F.col("product").alias("child"), F.col("qty_available").alias("available"))
+    per_pair = (edges.join(available, "child", "left").groupBy("parent")
+                .agg(F.min(F.coalesce(F.try_divide(F.col("available"), F.col("quantity")), F.lit(0.0))).alias("_least"),
+                     F.count_if(F.col("available") >= F.col("quantity")).alias("children_in_stock")))
     counts = edges.groupBy("parent").agg(F.count(F.lit(1)).alias("edges"))
-    on_hand = (today.filter(F.col("warehouse_code") == parent_warehouse)
-               .groupBy(F.col("product").alias("parent"))
-               .agg(F.sum("qty_on_hand").alias("_oh")))
+    on_hand = (stock.filter(F.col("warehouse_code") == parent_warehouse)
+               .select(F.col("product").alias("parent"), F.col("qty_on_hand").alias("_oh")))
     return (counts.join(per_pair, "parent").join(on_hand, "parent", "left")
             .select("parent", "edges", F.col("_least").cast("long").alias("qty_buildable"),
                     "children_in_stock",
@@ -365,32 +364,24 @@ def bom_where_used(products: DataFrame, exploded: DataFrame) -> DataFrame:
             .select("product_code", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols]))
 
 
-# Product codes that are never merchandise.
-NON_MERCHANDISE_CODES = ("SS20", "EMPTYBIN", "BININSERTS", "FAIRE-COMMISSIOON")
-# Lower-case variant-name patterns (SQL LIKE) of non-merchandise products:
-# labels, stickers, cards, shipping, commissions, discounts, taxes, credits,
-# services, boxes, points, tooling and test items.
-NON_MERCHANDISE_NAME_PATTERNS = (
-    "% label%", "% sticker%", "% card%", "%shipping%", "% comission%", "%discount%", "% tax%",
-    "% credit%", "%service%", "% box%", "%points", "tooling", "devtest%", "% test%",
-)
+# Departments of the category tree ("Department > Family") whose products are not sold as merchandise.
+NON_MERCHANDISE_DEPARTMENTS = ("Gift Cards", "Raw")
 
 
-def product_vitals(products: DataFrame, exploded: DataFrame) -> DataFrame:
+def product_vitals(products: DataFrame, exploded: DataFrame,
+                   non_merchandise_departments=NON_MERCHANDISE_DEPARTMENTS) -> DataFrame:
     """Zero-one flags per active SKU, joined to its BOM where-used counts.
 
-    non_merchandise: gift card, consumable, a listed code or a name rule;
+    non_merchandise: gift card, consumable, or of a department in ``non_merchandise_departments``;
     currently_salable: an active listing and not consumable;
     previously_salable: a failed, draft or disabled listing and no active one;
     purchasable: the product has a supplier, or is some supplier's item code;
     is_input / is_output: it appears in that role in the exploded BOM.
     """
     active = products.filter(F.col("active"))
-    name = F.lower(F.col("variant_name"))
-    non_merch = (F.coalesce(F.col("is_gift_card"), F.lit(False)) | F.col("code").isin(*NON_MERCHANDISE_CODES)
-                 | F.coalesce(F.col("is_consumable"), F.lit(False)))
-    for pattern in NON_MERCHANDISE_NAME_PATTERNS:
-        non_merch = non_merch | F.coalesce(name.like(pattern), F.lit(False))
+    department = F.trim(F.split_part(F.col("category_name"), F.lit(">"), F.lit(1)))
+    non_merch = (F.coalesce("is_gift_card", F.lit(False)) | F.coalesce("is_consumable", F.lit(False))
+                 | F.coalesce(department.isin(*non_merchandise_departments), F.lit(False)))
     has_active = F.exists("listings", lambda l: l["state"] == "active")
     has_old = F.exists("listings", lambda l: l["state"].isin("failed", "draft", "disabled"))
     supplier_codes = (products.select(F.explode("suppliers").alias("s"))

@@ -125,46 +125,51 @@ def assign_category_company(products: DataFrame, mapping: DataFrame,
             .select("category_name", "company_id", named.alias("company_name")))
 
 
+def latest_standard_cost(standard_costs: DataFrame) -> DataFrame:
+    """The newest positive hand-kept cost per company and SKU; codes are compared in upper case."""
+    return (standard_costs.filter(F.col("standard_cost") > 0)
+            .groupBy("company_id", F.upper(F.trim("product_code")).alias("product_code"))
+            .agg(F.max_by("standard_cost", F.struct("entered_date", "id")).alias("standard_cost")))
+
+
 def product_cost_waterfall(products: DataFrame, purchase_orders: DataFrame, invoices: DataFrame,
-                           boms: DataFrame, category_map: DataFrame,
-                           standard_costs: DataFrame | None = None) -> DataFrame:
+                           boms: DataFrame, category_map: DataFrame, standard_costs: DataFrame) -> DataFrame:
     """Best available unit cost per owner company, SKU and BOM.
 
-    Unit cost is the first non-NULL of BOM cost, average purchase cost,
-    positive standard cost and stored system cost, rounded to 2 and kept when
-    positive.  Owners are the companies invoiced for the SKU, else the
-    company of its category.  Every input is a keyed aggregate joined on
-    (company, SKU) or BOM id.
+    The unit cost is the first positive one of BOM cost, average purchase
+    cost, standard cost and stored system cost, rounded to 2; ``cost_source``
+    names it.  A cost of 0 counts as missing, so the next source applies.
+    Owners are the companies invoiced for the SKU, whether or not it is still
+    active, else the company of its category for active SKUs.  Every input is
+    a keyed aggregate joined on (company, SKU) or BOM id.
     """
-    active = products.filter(F.col("active")).select(F.col("code").alias("product_code"), "category_name", "boms")
+    known = products.select(F.col("code").alias("product_code"), "active", "category_name", "boms")
     invoiced = (invoices.select("company_id", F.explode("lines").alias("l"))
                 .select("company_id", F.col("l.product_code").alias("product_code"))
                 .filter(F.col("product_code").isNotNull()).distinct())
-    by_category = (active.join(category_map.filter(F.col("company_id").isNotNull()), "category_name")
+    by_category = (known.filter("active").join(category_map.filter(F.col("company_id").isNotNull()), "category_name")
                    .select("product_code", "company_id")
                    .join(invoiced.select("product_code").distinct(), "product_code", "left_anti"))
-    owners = invoiced.join(active.select("product_code"), "product_code", "left_semi").unionByName(by_category)
-    bom_list = active.select("product_code", F.explode_outer("boms").alias("b")).select(
+    owners = invoiced.join(known.select("product_code"), "product_code", "left_semi").unionByName(by_category)
+    bom_list = known.select("product_code", F.explode_outer("boms").alias("b")).select(
         "product_code", F.col("b.bom_id").alias("bom_id"),
         F.coalesce(F.col("b.sequence"), F.lit(10)).alias("sequence"))
     rollup = bom_cost_rollup(boms, products).select("bom_id", F.col("cost").alias("bom_cost"), "integrity")
     avg = average_purchase_cost(purchase_orders, invoices, products).select("company_id", "product_code", "avg_cost")
     system = system_product_cost(products).select("company_id", "product_code", F.col("cost").alias("system_cost"))
-    if standard_costs is None:
-        standard = owners.select("company_id", "product_code", F.lit(None).cast("double").alias("standard_cost"))
-    else:
-        standard = (standard_costs.filter(F.col("standard_cost") > 0)
-                    .groupBy("company_id", "product_code").agg(F.min("standard_cost").alias("standard_cost")))
     rows = (owners.join(bom_list, "product_code", "left")
             .join(rollup, "bom_id", "left")
             .join(avg, ["company_id", "product_code"], "left")
-            .join(standard, ["company_id", "product_code"], "left")
+            .join(latest_standard_cost(standard_costs), ["company_id", "product_code"], "left")
             .join(system, ["company_id", "product_code"], "left"))
-    unit = F.round(F.coalesce("bom_cost", "avg_cost", "standard_cost", "system_cost"), 2)
+    sources = {"bom": "bom_cost", "purchase": "avg_cost", "standard": "standard_cost", "system": "system_cost"}
+    rounded = {name: F.round(F.col(column), 2) for name, column in sources.items()}
     return (rows.select("company_id", company_label(F.col("company_id")).alias("company"), "product_code",
-                        "bom_id", "sequence", "bom_cost", "avg_cost", "standard_cost", "system_cost",
-                        "integrity", unit.alias("unit_cost"))
-            .filter(F.col("unit_cost") > 0).distinct())
+                        "bom_id", "sequence", "bom_cost", "avg_cost", "standard_cost", "system_cost", "integrity",
+                        F.coalesce(*[F.when(cost > 0, cost) for cost in rounded.values()]).alias("unit_cost"),
+                        F.coalesce(*[F.when(cost > 0, F.lit(name)) for name, cost in rounded.items()])
+                        .alias("cost_source"))
+            .filter(F.col("unit_cost").isNotNull()).distinct())
 
 
 def monthly_cogs(invoices: DataFrame, waterfall: DataFrame, year: int | None = None) -> DataFrame:
@@ -173,49 +178,64 @@ def monthly_cogs(invoices: DataFrame, waterfall: DataFrame, year: int | None = N
     Invoiced customer sale quantity (shipping lines excluded, any invoice
     state) times the waterfall cost of the SKU's default BOM (lowest
     sequence, then lowest BOM id), so a SKU with several BOMs counts once.
+    ``costed_qty`` is the quantity behind the debit and ``uncosted_qty`` what
+    no source has a cost for; together they are all units invoiced.
     Quantities are totalled per (company, month, SKU) before the join.
     """
     lines = (invoices.filter(F.col("invoice_type") == "out")
              .select("company_id", "invoice_date", F.explode("lines").alias("l"))
-             .filter((F.col("l.type") == "sale") & F.col("l.product_code").isNotNull()
-                     & ~starts_with_ship(F.col("l.product_code"))))
+             .filter((F.col("l.type") == "sale")
+                     & ~F.coalesce(starts_with_ship(F.col("l.product_code")), F.lit(False))))
     if year is not None:
         lines = lines.filter(F.year("invoice_date") == year)
     qty = (lines.groupBy("company_id", F.date_format("invoice_date", "yyyy-MM").alias("period_name"),
                          F.col("l.product_code").alias("product_code"))
-           .agg(F.sum("l.quantity").alias("qty")))
+           .agg(F.coalesce(F.sum("l.quantity"), F.lit(0.0)).alias("qty")))
     cost = (waterfall.groupBy("company_id", "product_code")
             .agg(F.min_by("unit_cost", F.struct(F.col("sequence"), F.col("bom_id"))).alias("unit_cost")))
-    debit = (qty.join(cost, ["company_id", "product_code"])
-             .groupBy("company_id", "period_name")
-             .agg(F.round(F.sum(F.col("qty") * F.col("unit_cost")), 2).alias("debit")))
-    return debit.select("company_id", company_label(F.col("company_id")).alias("company_name"), "period_name",
+    has_cost = F.col("unit_cost").isNotNull()
+    month = (qty.join(cost, ["company_id", "product_code"], "left").groupBy("company_id", "period_name")
+             .agg(F.round(F.coalesce(F.sum(F.col("qty") * F.col("unit_cost")), F.lit(0.0)), 2).alias("debit"),
+                  F.coalesce(F.sum(F.when(has_cost, F.col("qty"))), F.lit(0.0)).alias("costed_qty"),
+                  F.coalesce(F.sum(F.when(~has_cost, F.col("qty"))), F.lit(0.0)).alias("uncosted_qty")))
+    return month.select("company_id", company_label(F.col("company_id")).alias("company_name"), "period_name",
                         F.lit(COGS_ACCOUNT[0]).alias("account_code"), F.lit(COGS_ACCOUNT[1]).alias("account_name"),
-                        "debit", F.lit(0.0).alias("credit"), (-F.col("debit")).alias("net"))
+                        "debit", F.lit(0.0).alias("credit"), (-F.col("debit")).alias("net"), "costed_qty", "uncosted_qty")
+
+
+# Portfolio label of each company.
+PORTFOLIOS = {1: "Home and outdoor", 2: "Home and outdoor", 3: "Home and outdoor",
+              4: "Specialty", 5: "Specialty", 6: "Wholesale"}
 
 
-def income_statement(journal: DataFrame, cogs: DataFrame, portfolio: DataFrame) -> DataFrame:
-    """Journal lines with booked COGS replaced by computed COGS, with portfolio label and month.
+def income_statement(journal: DataFrame, cogs: DataFrame, portfolios: dict[int, str] | None = None) -> DataFrame:
+    """Journal lines with booked cost of goods sold replaced by the computed one.
 
-    ``journal`` has one row per journal line: company_name, number,
-    period_name ('YYYY-MM'), account_code, account_name, account_type,
-    debit, credit, description, contact_name.  A line is booked COGS when
-    any of its account attributes names the COGS account; as with ``!=`` in
-    SQL, lines with NULL account fields are dropped too.  Only the periods
-    present in ``cogs`` are replaced.
+    ``journal`` has one entry per row with its lines nested.  Where ``cogs``
+    has a company's month, lines booked to the COGS account (by code, or by
+    name if the code is missing) give way to one computed line; all other
+    lines stay, also with NULL account fields or amounts.  An entry without a
+    period belongs to the month of its date.  ``portfolio`` labels the company.
     """
     code, name = COGS_ACCOUNT
-    not_cogs = ((F.col("account_code") != code) & (F.col("account_name") != name)
-                & (F.col("account_type") != "cogs"))
-    periods = cogs.select("company_name", "period_name").distinct()
-    booked_in_period = journal.join(periods, ["company_name", "period_name"], "left_semi")
-    kept = journal.join(periods, ["company_name", "period_name"], "left_anti").unionByName(
-        booked_in_period.filter(not_cogs))
-    computed = cogs.select("company_name", F.lit(None).cast("string").alias("number"), "period_name",
-                           "account_code", "account_name", F.lit("cogs").alias("account_type"),
-                           "debit", "credit", F.lit("computed cost of goods sold").alias("description"),
+    period = F.coalesce("period_name", F.date_format("entry_date", "yyyy-MM"))
+    lines = (journal.select("company_id", "number", period.alias("period_name"), F.explode("lines").alias("l"))
+             .select("company_id", "number", "period_name", "l.account_code", "l.account_name", "l.account_type",
+                     "l.debit", "l.credit", "l.description", "l.contact_name"))
+    booked = F.coalesce(F.col("account_code") == code, F.col("account_name") == name, F.lit(False))
+    months = cogs.select("company_id", "period_name", F.lit(True).alias("computed"))
+    kept = (lines.join(months, ["company_id", "period_name"], "left")
+            .filter(~(booked & F.coalesce("computed", F.lit(False)))).drop("computed"))
+    computed = cogs.select("company_id", F.lit(None).cast("string").alias("number"), "period_name", "account_code",
+                           "account_name", F.lit("Cost of Goods Sold").alias("account_type"), "debit", "credit",
+                           F.lit("computed cost of goods sold").alias("description"),
                            F.lit(None).cast("string").alias("contact_name"))
-    lines = kept.select(*computed.columns).unionByName(computed)
-    return (lines.join(F.broadcast(portfolio), "company_name", "left")
-            .withColumn("net", F.col("credit") - F.col("debit"))
-            .withColumn("period_month", F.to_date(F.concat(F.col("period_name"), F.lit("-01")))))
+    label = None
+    for company, portfolio in (PORTFOLIOS if portfolios is None else portfolios).items():
+        fits = F.col("company_id") == company
+        label = F.when(fits, portfolio) if label is None else label.when(fits, portfolio)
+    return (kept.unionByName(computed)
+            .withColumn("company_name", company_label(F.col("company_id")))
+            .withColumn("portfolio", F.lit(None).cast("string") if label is None else label)
+            .withColumn("net", F.coalesce("credit", F.lit(0.0)) - F.coalesce("debit", F.lit(0.0)))
+            .withColumn("period_month", F.to_date("period_name", "yyyy-MM")))

@@ -135,51 +135,47 @@ def active_forecasts(forecasts: DataFrame, start, end, today, now_ts=None) -> Da
 
 # --- per-SKU demand model ----------------------------------------------------
 
-FORECAST_SCHEMA = "product_code string, day date, forecast double, method string"
-
-
-def _ar_forecast(y: np.ndarray, horizon: int, p: int = 7) -> tuple[np.ndarray, str]:
-    """Forecast by an autoregression on first differences (least squares); mean if too short."""
-    if len(y) < 3 * p or np.allclose(y, y[0]):
-        return np.full(horizon, float(np.mean(y)) if len(y) else 0.0), "mean"
-    d = np.diff(y)
-    X = np.column_stack([d[p - k - 1:len(d) - k - 1] for k in range(p)] + [np.ones(len(d) - p)])
-    target = d[p:]
-    coef, *_ = np.linalg.lstsq(X, target, rcond=None)
-    hist = list(d)
-    level = y[-1]
-    out = []
+FORECAST_SCHEMA = "product_code string, day date, forecast double"
+# Weight of "tomorrow is an average day" against what the history shows, in days of history.
+SHRINKAGE = 5.0
+
+
+def _ar_forecast(y: np.ndarray, horizon: int, p: int = 7) -> np.ndarray:
+    """Forecast by an autoregression on the last ``p`` days around the mean.
+
+    Ridge regression draws the coefficients towards 0, so a short history
+    gives nearly its mean and a long one whatever it supports.
+    """
+    mean, spread = y.mean(), y.std() or 1.0
+    z = np.concatenate([np.zeros(p), (y - mean) / spread])
+    lags = np.lib.stride_tricks.sliding_window_view(z, p)
+    past, target = lags[p:-1], z[2 * p:]
+    coef = np.linalg.solve(past.T @ past + SHRINKAGE * np.eye(p), past.T @ target)
+    recent = list(z[-p:])
     for _ in range(horizon):
-        lags = hist[-p:][::-1]
-        step = float(np.dot(coef[:p], lags) + coef[p])
-        hist.append(step)
-        level = level + step
-        out.append(level)
-    return np.asarray(out), "ar_diff"
+        recent.append(float(np.dot(coef, recent[-p:])))
+    return mean + spread * np.array(recent[p:])
 
 
 def _fit_group(horizon: int, p: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day")
-        y = pdf["adjusted"].to_numpy(dtype=float)
-        fc, method = _ar_forecast(y, horizon, p)
         last = pdf["day"].iloc[-1]
-        days = [last + dt.timedelta(days=i + 1) for i in range(horizon)]
-        return pd.DataFrame({"product_code": pdf["product_code"].iloc[0], "day": days,
-                             "forecast": np.maximum(fc, 0.0), "method": method})
+        return pd.DataFrame({"product_code": pdf["product_code"].iloc[0],
+                             "day": [last + dt.timedelta(days=i + 1) for i in range(horizon)],
+                             "forecast": np.maximum(_ar_forecast(pdf["adjusted"].to_numpy(dtype=float), horizon, p), 0.0)})
     return fit
 
 
 def demand_forecast(series: DataFrame, holiday_dates: DataFrame, as_of="2024-06-30", horizon: int = 28,
-                    series_length: int = 90, spike_sd: float = 3.0, p: int = 7) -> DataFrame:
+                    spike_sd: float = 3.0, p: int = 7) -> DataFrame:
     """Per-SKU daily demand forecast with quarterly and holiday effects and clipped spikes.
 
     Spark fills the missing days of each SKU's history with 0, clips spikes
     above mean + ``spike_sd`` standard deviations, and estimates a quarterly
-    factor per SKU and one holiday factor.  Each SKU's last ``series_length``
-    adjusted days then go to one ``applyInPandas`` group, bounded by the
-    series length, which fits an autoregression on the differenced series;
-    the forecast is re-scaled by the factors of the future days.  This
+    factor per SKU and one holiday factor.  Each SKU's adjusted days, at most
+    one row per calendar day, then go to one ``applyInPandas`` group, which
+    fits an autoregression on all of them; the forecast is re-scaled by the factors of the future days.  This
     approximates a seasonal ARIMA; it is not a numerical match for any
     hosted model.
 
@@ -226,12 +222,11 @@ def demand_forecast(series: DataFrame, holiday_dates: DataFrame, as_of="2024-06-
     hf = F.when(hf > 0, hf).otherwise(F.lit(1.0))
     factor = F.col("qf") * F.when(F.col("holiday"), hf).otherwise(F.lit(1.0))
     quarter = scored.groupBy("product_code", "q").agg(F.first("qf").alias("qf"))
-    adjusted = (scored.filter(F.col("day") > F.date_sub(a, series_length))
-                .select("product_code", "day", (F.col("clean") / factor).alias("adjusted"))
+    adjusted = (scored.select("product_code", "day", (F.col("clean") / factor).alias("adjusted"))
                 .repartition(parts, "product_code"))
     raw = adjusted.groupBy("product_code").applyInPandas(_fit_group(horizon, p), FORECAST_SCHEMA)
     future = (raw.withColumn("q", F.quarter("day")).join(quarter, ["product_code", "q"], "left")
               .join(F.broadcast(hol), "day", "left")
               .withColumn("holiday", F.coalesce(F.col("_hol"), F.lit(False)))
               .withColumn("qf", F.coalesce(F.col("qf"), F.lit(1.0))))
-    return future.select("product_code", "day", (F.col("forecast") * factor).alias("forecast"), "method")
+    return future.select("product_code", "day", (F.col("forecast") * factor).alias("forecast"))

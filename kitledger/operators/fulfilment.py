@@ -196,12 +196,11 @@ def pick_pack_ship_productivity(shipments: DataFrame, since="2024-01-01") -> Dat
                  F.sum("line_items_count").alias("line_items")))
 
 
-PRIMARY_FALLBACKS = (
-    "CS Zero Dollar Order",
-    "Sample Order | orderValue=$0 + Shipping >$0",
-    "Unresolved - primaryProduct is on separate CS, or CS contains >1 SO",
-    "ERR:[action=break][FROM:spp|IN:stg][type=OOB][message=couldnt_resolve]",
-)
+# What stands for the primary product of a shipment that no product line is left for.
+FREE_ORDER = "Free order"
+SHIPPING_ONLY = "Shipping charge only"
+NO_LINE_LEFT = "More shipments than product lines"
+REFUNDED = "Refunded order"
 
 
 def shipping_cost_analysis(shipments: DataFrame, orders: DataFrame, since="2022-11-01") -> DataFrame:
@@ -210,7 +209,8 @@ def shipping_cost_analysis(shipments: DataFrame, orders: DataFrame, since="2022-
     Shipping charged net of refunds (refunds summed per order first) is split
     over the order's shipments; carrier cost over the shipment's orders.  The
     n-th shipment row of an order (by shipment number) takes the order's n-th
-    line by amount.  Split counts are grouped aggregates joined back.
+    product line by amount.  A code that starts with "ship", in any spelling, is
+    a shipping charge and no product.  Split counts are grouped aggregates joined back.
     """
     s = (shipments.filter((F.col("state") == "done") & (F.col("warehouse_type") != "3pl"))
          .select("company_id", "number", F.coalesce(F.col("shipment_cost"), F.lit(0.0)).alias("shipment_cost"),
@@ -221,14 +221,15 @@ def shipping_cost_analysis(shipments: DataFrame, orders: DataFrame, since="2022-
                  "carrier", "carrier_service", "tracking_number", "packages_count", "shipment_region_name",
                  "shipped_date").distinct())
     kept = orders.filter(is_valid() & (F.col("order_date") >= lit_date(since)))
-    lines = order_lines(kept, ["order_number", "channel_name"])
+    lines = (order_lines(kept, ["order_number", "channel_name"])
+             .withColumn("is_shipping", F.coalesce(starts_with_ship(F.col("product_code")), F.lit(False))))
     sale = lines.filter(F.col("line_type") == "sale")
     totals = (sale.groupBy("order_number")
               .agg(F.sum("amount").alias("total_order_amt"),
-                   F.coalesce(F.sum(F.when(F.col("product_code") == "Shipping", F.col("amount"))), F.lit(0.0))
+                   F.coalesce(F.sum(F.when(F.col("is_shipping"), F.col("amount"))), F.lit(0.0))
                    .alias("_charged"),
                    F.min("channel_name").alias("channel_name")))
-    refunds = (lines.filter((F.col("line_type") == "refund") & starts_with_ship(F.col("product_code")))
+    refunds = (lines.filter((F.col("line_type") == "refund") & F.col("is_shipping"))
                .groupBy("order_number").agg(F.sum("amount").alias("refunded_shipping")))
     net = (totals.join(refunds, "order_number", "left")
            .withColumn("refunded_shipping", F.coalesce(F.col("refunded_shipping"), F.lit(0.0)))
@@ -238,15 +239,13 @@ def shipping_cost_analysis(shipments: DataFrame, orders: DataFrame, since="2022-
     per_order = rows.groupBy("order_number").agg(F.count(F.lit(1)).alias("so_count"))
     rows = (rows.join(per_ship, "number").join(per_order, "order_number")
             .withColumn("rsc", F.row_number().over(Window.partitionBy("order_number").orderBy("number"))))
-    ranked = (sale.filter((F.col("product_code") != "Shipping") & (F.col("amount") > 0))
+    ranked = (sale.filter(F.col("product_code").isNotNull() & ~F.col("is_shipping") & (F.col("amount") > 0))
               .withColumn("rsc", F.row_number().over(
                   Window.partitionBy("order_number").orderBy(F.col("amount").desc(), F.col("product_code"))))
               .select("order_number", "rsc", F.col("product_code").alias("primary_product"),
                       F.col("product_variant_name").alias("_pname"), F.col("amount").alias("primary_product_amount")))
-    label = (F.when(F.col("total_order_amt") == 0, PRIMARY_FALLBACKS[0])
-             .when(F.col("total_order_amt") - F.col("shipping_charged") <= 0, PRIMARY_FALLBACKS[1])
-             .when(F.col("total_order_amt") > 0, PRIMARY_FALLBACKS[2])
-             .otherwise(PRIMARY_FALLBACKS[3]))
+    label = (F.when(F.col("total_order_amt") == 0, FREE_ORDER).when(F.col("total_order_amt") < 0, REFUNDED)
+             .when(F.col("total_order_amt") <= F.col("shipping_charged"), SHIPPING_ONLY).otherwise(NO_LINE_LEFT))
     return (rows.join(ranked, ["order_number", "rsc"], "left")
             .select(company_label(F.col("company_id")).alias("company_name"), "order_number", "number",
                     "total_order_amt", "refunded_shipping", "shipping_charged", "shipment_cost", "carrier",

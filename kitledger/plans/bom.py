@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitledger.functions.uom import uom_case_sql
 from kitledger.operators import bom as ops
+from kitledger.operators.inventory import current_stock
 from kitledger.operators.orders import CURRENT_ORDERS_SQL, current_orders
-from kitledger.sources.store import TableStore, refresh_if_stale
+from kitledger.sources.store import TableStore, refresh_if_stale, source_state
 from kitledger.sources.tables import Tables
 
 
@@ -20,16 +19,17 @@ def build_exploded(spark: SparkSession, base: str, as_of="2024-06-30") -> DataFr
     return ops.explode_bom(ops.bom_edges(t.production_boms), t.products, as_of=as_of)
 
 
-def exploded(spark: SparkSession, base: str, as_of="2024-06-30") -> DataFrame:
-    """The exploded BOM table for ``as_of``, built at most once per day and folder.
+def exploded(spark: SparkSession, base: str, as_of="2024-06-30", store: TableStore | None = None,
+             force: bool = False) -> DataFrame:
+    """The exploded BOM table for ``as_of``, kept in the table store.
 
-    Reports read the stored daily explosion (kept in the session's table
-    store, one table per source folder) and rebuild it only when it is not
-    stamped with ``as_of``.
+    It is built once a day, and again when the files of the BOM or product
+    table have changed.
     """
-    store = TableStore.default(spark)
-    name = "exploded_bom_" + hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return refresh_if_stale(store, name, lambda: build_exploded(spark, base, as_of), as_of)
+    t = Tables(spark, base)
+    stamp = f"{as_of} {source_state(t.production_boms, t.products)}"
+    return refresh_if_stale(store or TableStore.default(spark, base), "exploded_bom",
+                            lambda: build_exploded(spark, base, as_of), stamp, force)
 
 
 def bom_edges(spark: SparkSession, base: str) -> DataFrame:
@@ -84,7 +84,7 @@ def buildable_quantity(spark: SparkSession, base: str) -> DataFrame:
 def kit_availability(spark: SparkSession, base: str) -> DataFrame:
     """How many of each kit current component stock can make."""
     t = Tables(spark, base)
-    return ops.kit_availability(t.production_boms, t.inventory_snapshots)
+    return ops.kit_availability(t.production_boms, current_stock(t.inventory_snapshots))
 
 
 def bom_where_used(spark: SparkSession, base: str) -> DataFrame:
@@ -278,7 +278,10 @@ FROM v
 KIT_AVAILABILITY_SQL = f"""
 WITH {BOM_EDGES_CTE},
 edges AS (SELECT output AS parent, input AS child, quantity FROM bom_edges WHERE output IS NOT NULL),
-today AS (SELECT * FROM inventory_snapshots WHERE date_recorded = (SELECT max(date_recorded) FROM inventory_snapshots)),
+today AS (
+  SELECT product, warehouse_code, max(qty_on_hand) AS qty_on_hand, max(qty_available) AS qty_available
+  FROM inventory_snapshots WHERE date_recorded = (SELECT max(date_recorded) FROM inventory_snapshots) GROUP BY ALL
+),
 pairs AS (SELECT e.*, t.qty_available AS available FROM edges e LEFT JOIN today t ON t.product = e.child),
 agg AS (
   SELECT parent,
@@ -287,7 +290,7 @@ agg AS (
   FROM pairs GROUP BY parent
 ),
 cnt AS (SELECT parent, count(*) AS edges FROM edges GROUP BY parent),
-oh AS (SELECT product AS parent, sum(qty_on_hand) AS oh FROM today WHERE warehouse_code = 'HQ' GROUP BY 1)
+oh AS (SELECT product AS parent, qty_on_hand AS oh FROM today WHERE warehouse_code = 'HQ')
 SELECT c.parent, c.edges, CAST(trunc(a.least_) AS BIGINT) AS qty_buildable, a.children_in_stock,
   CAST(CASE WHEN a.children_in_stock >= c.edges THEN 1 ELSE 0 END AS INTEGER) AS in_stock,
   coalesce(oh.oh, CAST(0 AS DOUBLE)) AS parent_on_hand

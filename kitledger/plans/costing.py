@@ -37,7 +37,7 @@ def assign_category_company(spark: SparkSession, base: str, store: TableStore |
     The mapping lives in the table store; a rerun appends nothing new.
     """
     t = Tables(spark, base)
-    store = store or TableStore.default(spark)
+    store = store or TableStore.default(spark, base)
     mapping = store.read("category_company")
     if mapping is None:
         mapping = spark.createDataFrame([], MAPPING_SCHEMA)
@@ -47,14 +47,17 @@ def assign_category_company(spark: SparkSession, base: str, store: TableStore |
 
 
 def category_map(spark: SparkSession, base: str) -> DataFrame:
-    return ops.assign_category_company(Tables(spark, base).products, spark.createDataFrame([], MAPPING_SCHEMA))
+    """The category-to-company table, with categories that it lacks or leaves open assigned by rule."""
+    t = Tables(spark, base)
+    known = t.category_to_company.filter("company_id is not null").select("category_name", "company_id", "company_name")
+    return known.unionByName(ops.assign_category_company(t.products, known))
 
 
 def product_cost_waterfall(spark: SparkSession, base: str) -> DataFrame:
     """Best available unit cost per owner company, SKU and BOM."""
     t = Tables(spark, base)
     return ops.product_cost_waterfall(t.products, t.purchase_orders, t.account_invoices, t.production_boms,
-                                      category_map(spark, base))
+                                      category_map(spark, base), t.standard_costs)
 
 
 def monthly_cogs(spark: SparkSession, base: str) -> DataFrame:
@@ -63,6 +66,11 @@ def monthly_cogs(spark: SparkSession, base: str) -> DataFrame:
     return ops.monthly_cogs(t.account_invoices, product_cost_waterfall(spark, base))
 
 
+def income_statement(spark: SparkSession, base: str) -> DataFrame:
+    """Journal lines with booked cost of goods sold replaced by the computed one."""
+    return ops.income_statement(Tables(spark, base).journal_entries, monthly_cogs(spark, base))
+
+
 def product_vitals(spark: SparkSession, base: str) -> DataFrame:
     """Zero-one product flags and BOM where-used counts per active SKU."""
     return bom_ops.product_vitals(Tables(spark, base).products, exploded(spark, base))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,12 +53,18 @@ def blank_comment_cleanup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ticket_batches(tickets: DataFrame) -> tuple[DataFrame, DataFrame, F.Column]:
-    """Split the extract into the production table before the newest batch and that batch."""
+    """Split the extract into the production table before the newest batch and that batch.
+
+    Of a ticket's rows in the batch the last updated stays.  Different rows
+    that tie all stay, so that the merge can refuse them.
+    """
     last = tickets.agg(F.max("load_ts")).scalar()
     order = [F.col("load_ts").desc(), F.col("updated_datetime").desc_nulls_last(), F.col("messages_count").desc()]
     target = (ops.latest_per_key(tickets.filter(F.col("load_ts") < last), ["id"], order)
               .withColumn("mod_ts", F.lit(None).cast("timestamp_ntz")))
-    staged = ops.latest_per_key(tickets.filter(F.col("load_ts") == last), ["id"], order[1:])
+    staged = (tickets.filter(F.col("load_ts") == last)
+              .withColumn("_rank", F.rank().over(Window.partitionBy("id").orderBy(*order[1:])))
+              .filter("_rank = 1").select(*TICKET_BATCH_SCHEMA.names).distinct())
     return target, staged, last
 
 
@@ -68,7 +74,7 @@ def upsert_tickets(spark: SparkSession, base: str, store: TableStore | None = No
     batch = mops.conform_to_schema(staged, TICKET_BATCH_SCHEMA, {"load_ts": mops.new_york_now()})
     mops.one_row_per_key(batch, ["id"])
     merged = mops.upsert_tickets(target.select(*mops.TICKET_COLUMNS), batch, last)
-    store = store or TableStore.default(spark)
+    store = store or TableStore.default(spark, base)
     store.publish({"tickets_current": merged})
     return store.read("tickets_current")
 
@@ -87,7 +93,7 @@ def upsert_surveys(spark: SparkSession, base: str, store: TableStore | None = No
     """Merge the latest load date's staged surveys into the production survey table and publish it."""
     target, staged, last = survey_batches(Tables(spark, base).surveys)
     merged = mops.upsert_surveys(target.select(*mops.SURVEY_COLUMNS), staged, last)
-    store = store or TableStore.default(spark)
+    store = store or TableStore.default(spark, base)
     store.publish({"surveys_current": merged})
     return store.read("surveys_current")
 
@@ -96,7 +102,7 @@ def promote_ticket_table(spark: SparkSession, base: str, store: TableStore | Non
     """Publish the ticket extract as the production table with audit columns and declared defaults."""
     evolved = mops.evolve_table(Tables(spark, base).tickets, {"mod_ts": "timestamp_ntz", "from_agent": "boolean"},
                                 {"mod_ts": "NULL", "load_ts": "current civil time in America/New_York"})
-    store = store or TableStore.default(spark)
+    store = store or TableStore.default(spark, base)
     store.publish({"tickets_prod": evolved})
     return store.read("tickets_prod")
 

@@ -11,14 +11,14 @@ versions in force; rerunning writes a fresh version.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitledger.session import scratch_path
-
 LOG_SCHEMA = "table string, version string, seq long, stamp string"
 
 
@@ -30,9 +30,10 @@ class TableStore:
         self.root = root.rstrip("/")
 
     @classmethod
-    def default(cls, spark: SparkSession, name: str = "tables") -> "TableStore":
-        """A store under the session's shared checkpoint folder."""
-        return cls(spark, scratch_path(spark, name))
+    def default(cls, spark: SparkSession, base: str) -> "TableStore":
+        """The lasting store of the tables derived from folder ``base``, in the session's warehouse."""
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        return cls(spark, f"{warehouse}/kitledger/{hashlib.sha1(base.rstrip('/').encode()).hexdigest()[:12]}")
 
     @property
     def log_path(self) -> str:
@@ -44,7 +45,9 @@ class TableStore:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def versions(self) -> dict[str, str]:
@@ -63,15 +66,6 @@ class TableStore:
         rows = log.groupBy("table").agg(F.max_by("stamp", "seq").alias("stamp")).collect()
         return {r["table"]: r["stamp"] or "" for r in rows}
 
-    def clear_stamps(self, tables: list[str]) -> None:
-        """Mark tables stale so the next ``refresh_if_stale`` rebuilds them (versions stay)."""
-        current = self.versions()
-        seq = time.time_ns()
-        records = [(t, current[t], seq, "") for t in tables if t in current]
-        if records:
-            (self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1)
-             .write.mode("append").json(self.log_path))
-
     def exists(self, table: str) -> bool:
         return table in self.versions()
 
@@ -100,19 +94,22 @@ class TableStore:
         return written
 
 
-def refresh_if_stale(store: TableStore, table: str, build, as_of, force: bool = False,
-                     stamp_column: str = "ts") -> DataFrame:
-    """Rebuild ``table`` with ``build()`` unless it was already built for ``as_of``.
+def source_state(*tables: DataFrame) -> str:
+    """A short text that changes when files of ``tables`` are added, removed or rewritten."""
+    states = []
+    for table in tables:
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = table.select(file.alias("file")).distinct()
+        states.append(files.agg(F.sum(F.xxhash64("file").cast("decimal(38,0)"))).first()[0])
+    return hashlib.sha1(repr(states).encode()).hexdigest()[:16]
+
+
+def refresh_if_stale(store: TableStore, table: str, build, stamp: str, force: bool = False) -> DataFrame:
+    """Rebuild ``table`` with ``build()`` unless its current version carries ``stamp``.
 
-    The table is fresh when its stamp has not been cleared and its newest
-    ``stamp_column`` value is ``as_of`` (one aggregate over the stored
-    table).  A rebuild is written as a new version and published before it
-    is returned; a run stopped before publishing leaves the old version.
+    A rebuild is written as a new version and published before it is
+    returned; a run stopped before publishing leaves the old version.
     """
-    stored = store.read(table)
-    if stored is not None and not force and store.stamps().get(table, "") != "":
-        newest = stored.agg(F.max(stamp_column).alias("m")).collect()[0]["m"]
-        if newest is not None and str(newest) == str(as_of):
-            return stored
-    store.publish({table: build()}, stamp=str(as_of))
+    if force or store.stamps().get(table) != stamp:
+        store.publish({table: build()}, stamp=stamp)
     return store.read(table)

@@ -24,7 +24,7 @@ ODD = os.path.join(DATA_DIR, "odd")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="kitledger-test-")
     session = build_session("local[4]", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": checkpoints,
+                            extra={"spark.checkpoint.dir": checkpoints, "spark.sql.warehouse.dir": f"{checkpoints}/warehouse",
                                    "spark.driver.memory": "4g"})
     yield session
 

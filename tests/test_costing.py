@@ -1,5 +1,7 @@
 """Costing operators against reference SQL and worked examples."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,14 +45,60 @@ def test_bom_cost_worked_example(spark):
     assert (r.cost, r.orphans, r.orphan_codes, r.integrity) == (6.0, 1, "Y", 0.5)
 
 
-def test_waterfall_and_cogs(spark, sf):
-    wf = plans.product_cost_waterfall(spark, sf)
-    rows = wf.collect()
-    assert rows and all(r.unit_cost > 0 for r in rows)
-    cogs = plans.monthly_cogs(spark, sf).collect()
-    assert cogs and all(abs(r.net + r.debit) < 1e-9 for r in cogs)
-    keys = [(r.company_id, r.period_name) for r in cogs]
-    assert len(keys) == len(set(keys))
+@pytest.fixture
+def priced(spark):
+    """Made-up products: A has a free BOM and a bought price, B only a standard cost, C none; A is inactive."""
+    products = spark.createDataFrame(
+        [("A", False, "Home > Bath", [(1, 1)], [], "Unit"), ("B", True, "Home > Bath", [], [], "Unit"),
+         ("C", True, "Home > Bath", [], [], "Unit"), ("D", True, "Home > Bath", [], [(2, 7.0)], "Unit")],
+        "code string, active boolean, category_name string, boms array<struct<bom_id:long, sequence:int>>, "
+        "costs array<struct<company_id:long, cost:double>>, default_uom_name string")
+    boms = spark.createDataFrame([(1, True, [("A",)], [("C", 2.0, "Unit")])],
+                                 "id long, active boolean, outputs array<struct<product_code:string>>, "
+                                 "inputs array<struct<product_code:string, quantity:double, input_uom_name:string>>")
+    day = dt.date(2024, 5, 3)
+    invoices = spark.createDataFrame(
+        [(1, "in", day, [("sale", "A", 10.0, 4.0, 9)]),
+         (1, "out", day, [("sale", "A", 3.0, 8.0, None), ("sale", "B", 2.0, 8.0, None), ("sale", "C", 5.0, 8.0, None),
+                          ("sale", " shipping", 1.0, 8.0, None), ("sale", None, 1.0, 8.0, None)])],
+        "company_id long, invoice_type string, invoice_date date, lines array<struct<type:string, product_code:string, "
+        "quantity:double, unit_price:double, purchase_line_id:long>>")
+    orders = spark.createDataFrame([([("purchase", 9, "Unit")],)], "lines array<struct<line_type:string, id:long, uom_name:string>>")
+    mapping = spark.createDataFrame([("Home > Bath", 2)], "category_name string, company_id long")
+    standard = spark.createDataFrame([(1, "b", 1, 3.0, day), (2, "B", 1, 2.5, dt.date(2024, 6, 1)), (3, "C", 1, 0.0, day)],
+                                     "id long, product_code string, company_id long, standard_cost double, entered_date date")
+    return invoices, ops.product_cost_waterfall(products, orders, invoices, boms, mapping, standard)
+
+
+def test_waterfall_takes_the_first_positive_cost(priced):
+    got = {(r.company_id, r.product_code): (r.unit_cost, r.cost_source) for r in priced[1].collect()}
+    assert got == {(1, "A"): (4.0, "purchase"), (1, "B"): (2.5, "standard"), (2, "D"): (7.0, "system")}
+
+
+def test_cogs_reports_what_has_no_cost(priced):
+    (row,) = ops.monthly_cogs(*priced).collect()
+    assert (row.company_id, row.period_name, row.debit, row.costed_qty, row.uncosted_qty) == (1, "2024-05", 17.0, 5.0, 6.0)
+
+
+def test_income_statement_keeps_lines_with_null_accounts(spark, priced):
+    line = "struct<account_code:string, account_name:string, account_type:string, debit:double, credit:double, description:string, contact_name:string>"
+    cogs = ("500100", "Cost of Goods Sold", None, 9.0, 0.0, "booked", None)
+    journal = spark.createDataFrame(
+        [(1, "J1", "2024-05", None, [cogs, (None, "Cost of Goods Sold", None, 1.0, 0.0, "booked", None),
+                                     (None, None, None, None, 2.0, "other", None)]),
+         (1, "J2", None, dt.date(2024, 4, 2), [cogs])],
+        f"company_id long, number string, period_name string, entry_date date, lines array<{line}>")
+    got = ops.income_statement(journal, ops.monthly_cogs(*priced)).collect()
+    assert sorted((r.period_name, r.description, r.net) for r in got) == [
+        ("2024-04", "booked", -9.0), ("2024-05", "computed cost of goods sold", -17.0), ("2024-05", "other", 2.0)]
+
+
+def test_costed_and_uncosted_units_are_all_units(spark, sf):
+    cogs = plans.monthly_cogs(spark, sf).agg(F.sum(F.col("costed_qty") + F.col("uncosted_qty"))).first()[0]
+    lines = (plans.Tables(spark, sf).account_invoices.filter("invoice_type = 'out'").select(F.explode("lines").alias("l"))
+             .filter("l.type = 'sale' and not coalesce(lower(trim(l.product_code)) like 'ship%', false)"))
+    assert abs(cogs - lines.agg(F.sum("l.quantity")).first()[0]) < 1e-6
+    assert plans.income_statement(spark, sf).filter("description = 'computed cost of goods sold'").count() > 0
 
 
 def test_category_mapping_is_idempotent(spark, sf, tmp_path):

@@ -63,6 +63,39 @@ def test_bom_refresh_skips_when_fresh(spark, sf, tmp_path):
     assert store.versions()["exploded_bom"] != v1
 
 
+def test_bom_refresh_follows_its_source(spark, sf, tmp_path):
+    base, boms = tmp_path / "tables", plans.Tables(spark, sf).production_boms
+    plans.Tables(spark, sf).products.write.parquet(str(base / "products.parquet"))
+    boms.filter("id % 2 = 0").write.parquet(str(base / "production_boms.parquet"))
+    whole = plans.bom_explosion_refresh(spark, sf).count()
+    assert 0 < plans.bom_explosion_refresh(spark, str(base)).count() < whole
+    boms.filter("id % 2 = 1").write.mode("append").parquet(str(base / "production_boms.parquet"))
+    assert plans.bom_explosion_refresh(spark, str(base)).count() == whole
+
+
+def test_unreadable_log_is_an_error(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"))
+    assert store.versions() == {}
+    store.publish({"t": spark.range(3)})
+    assert TableStore(spark.newSession(), store.root).read("t").count() == 3
+    (tmp_path / "s" / "_log").rename(tmp_path / "s" / "away")
+    (tmp_path / "s" / "_log").write_bytes(b"\xff not json")  # made-up damage
+    with pytest.raises(Exception, match="."):
+        TableStore(spark, "nosuch:" + store.root).versions()
+
+
+def test_upload_types_and_names(spark, tmp_path):
+    store, row = TableStore(spark, str(tmp_path / "s")), {f.name: None for f in spark.createDataFrame([], ops.UPLOAD_SCHEMA).schema}
+    week = next(name for name in row if name.startswith("week"))
+    for value in (3.0, 3.5):
+        spark.createDataFrame([(value,)], f"{week} double").select(*[
+            week if name == week else F.lit(None).cast("string").alias(name) for name in row]).write.parquet(str(tmp_path / f"up{value}"))
+    names = [plans.load_file_versioned(store, str(tmp_path / "up3.0"), "parquet", "raw", ops.UPLOAD_SCHEMA, now)[0] for now in (None, 77)]
+    assert names == ["raw", "raw_77"]
+    with pytest.raises(ValueError, match="declared types"):
+        plans.load_file_versioned(store, str(tmp_path / "up3.5"), "parquet", "raw", ops.UPLOAD_SCHEMA)
+
+
 def test_demand_forecast_beats_naive_mean_on_trend(spark):
     # Made-up series for the test: a rising trend with a weekly pattern and noise.
     rng = np.random.default_rng(0)
@@ -81,3 +114,26 @@ def test_demand_forecast_beats_naive_mean_on_trend(spark):
     err = np.mean([abs(got[d] - v) for _, d, v in test])
     naive = np.mean([abs(np.mean([v for *_, v in train[-90:]]) - v) for _, d, v in test])
     assert err < naive
+
+
+def test_backtest_beats_last_weeks_demand(spark, sf):
+    series, cut = plans.forecast_training_series(spark, sf), dt.date(2024, 5, 31)
+    actual = {(r.product_code, r.day): r.sales for r in series.collect()}
+    known = series.filter(F.col("day") <= F.lit(cut))
+    got = ops.demand_forecast(known, plans.holidays(spark), as_of=cut, horizon=28).collect()
+    # Single days are mostly zero with rare large orders, so four-week totals are compared.
+    totals: dict[str, list[float]] = {}
+    for r in got:
+        week_before = r.day - dt.timedelta(days=7 * -(-(r.day - cut).days // 7))
+        sums = totals.setdefault(r.product_code, [0.0, 0.0, 0.0])
+        for k, value in enumerate((actual.get((r.product_code, r.day), 0.0), r.forecast, actual.get((r.product_code, week_before), 0.0))):
+            sums[k] += value
+    assert len(totals) > 50
+    assert sum(abs(a - f) for a, f, _ in totals.values()) < 0.95 * sum(abs(a - w) for a, _, w in totals.values())
+
+
+def test_forecast_uses_old_and_short_histories():
+    early, late = np.tile([0.0, 0, 0, 0, 0, 0, 9], 40), np.full(90, 2.0)
+    assert not np.allclose(ops._ar_forecast(np.concatenate([early, late]), 7), ops._ar_forecast(late, 7))
+    assert np.allclose(ops._ar_forecast(np.array([4.0]), 3), 4.0)
+    assert 3 < ops._ar_forecast(np.array([3.0, 5.0, 4.0]), 3).mean() < 5

@@ -100,3 +100,13 @@ def test_repair_and_patch(spark):
 def test_patch_company_names_matches_sql(spark, sf, duck, matches_sql):
     from kitledger.plans import maintenance
     matches_sql(maintenance.patch_from_corrections(spark, sf), duck, maintenance.PATCH_FROM_CORRECTIONS_SQL)
+
+
+def test_tied_ticket_rows_are_refused(spark, sf):
+    tickets = plans.Tables(spark, sf).tickets
+    last = tickets.agg(F.max("load_ts")).first()[0]
+    one = tickets.filter(F.col("load_ts") == last).limit(1)
+    tied = tickets.unionByName(one.withColumn("subject", F.lit("made up for the test")))
+    staged = plans.ticket_batches(tied)[1]
+    with pytest.raises(ValueError):
+        plans.mops.one_row_per_key(staged, ["id"])
