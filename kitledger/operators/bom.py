@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kitledger.functions.dates import lit_date
+from kitledger.functions.flags import flag_of
 from kitledger.functions.uom import convert_uom
 from kitledger.session import scratch_root
 
@@ -243,8 +244,11 @@ def popularity_grade(rate) -> "F.Column":
 def product_velocity(orders: DataFrame, exploded: DataFrame, products: DataFrame,
                      days: int = 90, as_of="2024-06-30", flags=(True, False),
                      collapse: bool = True) -> DataFrame:
-    """Units sold per SKU over the last ``days`` days, kit components included, with grade."""
-    a = lit_date(as_of)
+    """Units sold per SKU over the last ``days`` days, kit components included, with grade.
+
+    ``flags`` may be booleans or their text, as a dashboard filter gives them.
+    """
+    a, flags = lit_date(as_of), tuple(map(flag_of, flags))
     sales = (firm_sale_lines(orders)
              .filter((F.col("order_date") >= F.date_sub(a, days)) & (F.col("order_date") <= a))
              .select("product_code", "quantity", F.col("order_date").alias("day")))

@@ -119,8 +119,8 @@ def seasonal_index_summary(indices: DataFrame, style: str = "week") -> DataFrame
             .select("sku", F.array_join(F.transform("_l", lambda x: x["t"]), sep).alias("summary")))
 
 
-def active_forecasts(forecasts: DataFrame, start, end, today, now_ts=None) -> DataFrame:
-    """All lines of confirmed inventory forecasts, when ``today`` lies between ``start`` and ``end``.
+def active_forecasts(headers: DataFrame, lines: DataFrame, start, end, today, now_ts=None) -> DataFrame:
+    """All ``lines`` (by forecast name) of confirmed inventory forecasts, when ``today`` lies between ``start`` and ``end``.
 
     The run time is the New York civil time of ``now_ts`` (default: the
     current instant).  The date test uses the parameters, not each
@@ -128,9 +128,9 @@ def active_forecasts(forecasts: DataFrame, start, end, today, now_ts=None) -> Da
     """
     now = instant_to_zone(F.current_timestamp() if now_ts is None else F.lit(now_ts), NEW_YORK)
     keep = (F.col("state") == "confirmed") & lit_date(today).between(lit_date(start), lit_date(end))
-    return (forecasts.filter(keep)
+    return (headers.filter(keep).join(lines, "name")
             .select(now.alias("run_time"), "name", "state", "start_date", "end_date", "create_user_name",
-                    "write_user_name", "warehouse_name", F.inline("lines")))
+                    "write_user_name", "warehouse_name", *[c for c in lines.columns if c != "name"]))
 
 
 # --- per-SKU demand model ----------------------------------------------------

@@ -183,6 +183,35 @@ def orders_done_by_date(orders: DataFrame) -> DataFrame:
             .agg(F.countDistinct("order_id").alias("orders")))
 
 
+def orders_done_detail(orders: DataFrame, detail_date="2023-03-25") -> DataFrame:
+    """The shipped HQ lines of orders that are done and were last written on one UTC day."""
+    day = utc_date(F.col("write_date"))
+    kept = orders.filter((F.col("state") == "done") & (day == lit_date(detail_date)))
+    return (kept.select(day.alias("day"), "order_id", "order_number", F.explode("lines").alias("l"))
+            .filter((F.col("l.line_type") == "sale") & (F.col("l.fulfil_strategy") == "ship")
+                    & F.col("l.warehouse_name").contains("HQ") & (F.col("l.product_name") != "Shipping"))
+            .select("day", "order_id", "order_number", "l.product_code", "l.product_name", "l.line_type"))
+
+
+def order_state_history(exports: DataFrame) -> DataFrame:
+    """When each order entered and left each state, rebuilt from its repeated exports.
+
+    Exports with the same write time count as one, the one with the highest
+    id.  Consecutive exports in one state form a period; the last period is
+    open.  Windows run over the exports of one order.
+    """
+    seen = (exports.groupBy("order_id", "write_date").agg(F.max_by("state", "id").alias("state")))
+    by_time = Window.partitionBy("order_id").orderBy("write_date")
+    starts = F.coalesce(~F.lag("state").over(by_time).eqNullSafe(F.col("state")) | F.lag("write_date").over(by_time).isNull(),
+                        F.lit(True))
+    periods = (seen.withColumn("_starts", starts.cast("int")).withColumn("_period", F.sum("_starts").over(by_time))
+               .groupBy("order_id", "_period").agg(F.first("state").alias("state"), F.min("write_date").alias("valid_from"),
+                                                   F.count(F.lit(1)).alias("exports")))
+    following = F.lead("valid_from").over(Window.partitionBy("order_id").orderBy("_period"))
+    return (periods.withColumn("valid_to", following)
+            .select("order_id", "state", "valid_from", "valid_to", "exports", F.col("valid_to").isNull().alias("is_current")))
+
+
 def pick_pack_ship_productivity(shipments: DataFrame, since="2024-01-01") -> DataFrame:
     """Shipments picked, packed and shipped per worker, day and operated warehouse."""
     worker = F.coalesce("picker", "packer", "shipper")

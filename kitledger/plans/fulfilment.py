@@ -53,6 +53,16 @@ def orders_done_by_date(spark: SparkSession, base: str) -> DataFrame:
     return ops.orders_done_by_date(current_orders(Tables(spark, base).sales_orders))
 
 
+def orders_done_detail(spark: SparkSession, base: str) -> DataFrame:
+    """The order lines behind the count of done orders of 2023-03-25."""
+    return ops.orders_done_detail(current_orders(Tables(spark, base).sales_orders))
+
+
+def order_state_history(spark: SparkSession, base: str) -> DataFrame:
+    """When each order entered and left each state."""
+    return ops.order_state_history(Tables(spark, base).sales_orders)
+
+
 def pick_pack_ship_productivity(spark: SparkSession, base: str) -> DataFrame:
     """Shipments picked, packed and shipped per worker and day since 2024."""
     return ops.pick_pack_ship_productivity(Tables(spark, base).shipments)
@@ -199,3 +209,28 @@ SELECT shipped_date AS day, warehouse_code, worker, count(*) AS shipments,
   sum(line_items_count) AS line_items
 FROM s WHERE worker IS NOT NULL GROUP BY ALL
 """
+
+ORDERS_DONE_DETAIL_SQL = f"""
+WITH {CURRENT_ORDERS_SQL}
+SELECT day, order_id, order_number, l.product_code, l.product_name, l.line_type
+FROM (SELECT CAST(write_date AT TIME ZONE 'UTC' AS DATE) AS day, order_id, order_number, unnest(lines) AS l
+      FROM current_orders WHERE state = 'done')
+WHERE day = DATE '2023-03-25' AND l.line_type = 'sale' AND l.fulfil_strategy = 'ship'
+  AND l.warehouse_name LIKE '%HQ%' AND l.product_name <> 'Shipping'
+"""
+
+ORDER_STATE_HISTORY_SQL = """
+WITH seen AS (
+  SELECT order_id, write_date, state FROM sales_orders
+  QUALIFY row_number() OVER (PARTITION BY order_id, write_date ORDER BY id DESC) = 1
+),
+marked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY write_date)
+          - row_number() OVER (PARTITION BY order_id, state ORDER BY write_date) AS run FROM seen
+),
+periods AS (
+  SELECT order_id, state, min(write_date) AS valid_from, count(*) AS exports FROM marked GROUP BY order_id, state, run
+)
+SELECT order_id, state, valid_from, lead(valid_from) OVER w AS valid_to, exports, lead(valid_from) OVER w IS NULL AS is_current
+FROM periods WINDOW w AS (PARTITION BY order_id ORDER BY valid_from)
+"""

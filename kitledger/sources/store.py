@@ -19,7 +19,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "table string, version string, seq long, stamp string"
+# A version is one folder, or several with commas between them after appends.
+LOG_SCHEMA = "table string, version string, seq long, stamp string, defaults map<string, string>"
 
 
 class TableStore:
@@ -73,24 +74,43 @@ class TableStore:
         version = self.versions().get(table)
         if version is None:
             return None
-        return self.spark.read.parquet(self.version_path(table, version))
+        return self.spark.read.parquet(*(self.version_path(table, part) for part in version.split(",")))
+
+    def defaults(self, table: str) -> dict[str, str]:
+        """The SQL expressions that fill columns which an append leaves out."""
+        log = self._log()
+        found = None if log is None else log.filter(F.col("table") == table).agg(F.max_by("defaults", "seq")).first()[0]
+        return found or {}
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add ``rows`` to a table without touching the rows it has.
+
+        Columns are matched by name.  One that ``rows`` lacks takes its
+        declared default, or NULL; one that the table lacks is an error.
+        """
+        current, schema, defaults = self.versions()[table], self.read(table).schema, self.defaults(table)
+        if unknown := sorted(set(rows.columns) - set(schema.names)):
+            raise ValueError(f"{table} has no columns {unknown}")
+        filled = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.expr(defaults.get(f.name, "NULL")))
+                               .cast(f.dataType).alias(f.name) for f in schema])
+        version = self._write(table, filled, time.time_ns())
+        self._commit([(table, f"{current},{version}", time.time_ns(), "", defaults)])
+
+    def _write(self, table: str, rows: DataFrame, seq: int, partition_by: list[str] | None = None) -> str:
+        version = f"v{seq}-{uuid.uuid4().hex[:8]}"
+        writer = rows.write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(self.version_path(table, version))
+        return version
+
+    def _commit(self, records: list[tuple]) -> None:
+        self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
 
     def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
-                stamp: str = "") -> dict[str, str]:
+                stamp: str = "", defaults: dict[str, dict[str, str]] | None = None) -> dict[str, str]:
         """Write each DataFrame as a new version, then switch all of them at once."""
-        partition_by = partition_by or {}
         seq = time.time_ns()
-        written = {}
-        for name, df in tables.items():
-            version = f"v{seq}-{uuid.uuid4().hex[:8]}"
-            writer = df.write.mode("errorifexists")
-            if partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(self.version_path(name, version))
-            written[name] = version
-        records = [(name, version, seq, stamp) for name, version in written.items()]
-        (self.spark.createDataFrame(records, LOG_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.log_path))
+        written = {name: self._write(name, df, seq, (partition_by or {}).get(name)) for name, df in tables.items()}
+        self._commit([(name, version, seq, stamp, (defaults or {}).get(name, {})) for name, version in written.items()])
         return written
 
 

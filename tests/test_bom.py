@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kitledger.functions.flags import flag_of, texts_to_flags
 from kitledger.operators import bom as ops
 from kitledger.plans import bom as plans
 
@@ -104,3 +105,11 @@ def test_popularity_grades(spark):
     df = spark.createDataFrame([(0.5,), (0.2,), (0.1,), (0.01,), (0.0,), (None,)], "r double")
     got = [r.g for r in df.select(ops.popularity_grade(F.col("r")).alias("g")).collect()]
     assert got == ["A", "B", "C", "D", "E", "E"]
+
+
+def test_flags_given_as_text(spark):
+    rows = spark.createDataFrame([(1, ["TRUE", None, "false"]), (2, []), (3, None)], "id int, texts array<string>")
+    assert [r[0] for r in rows.orderBy("id").select(texts_to_flags(F.col("texts"))).collect()] == [[True, None, False], [], None]
+    with pytest.raises(Exception, match="not a flag"):
+        spark.createDataFrame([(["yes"],)], "texts array<string>").select(texts_to_flags(F.col("texts"))).collect()
+    assert [flag_of(x) for x in ("True", "FALSE", True)] == [True, False, True]

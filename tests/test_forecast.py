@@ -137,3 +137,18 @@ def test_forecast_uses_old_and_short_histories():
     assert not np.allclose(ops._ar_forecast(np.concatenate([early, late]), 7), ops._ar_forecast(late, 7))
     assert np.allclose(ops._ar_forecast(np.array([4.0]), 3), 4.0)
     assert 3 < ops._ar_forecast(np.array([3.0, 5.0, 4.0]), 3).mean() < 5
+
+
+def test_bad_forecast_file_leaves_the_table(spark, sf, tmp_path):
+    store, uploads = TableStore(spark, str(tmp_path / "s")), plans.Tables(spark, sf).forecast_uploads
+    names = plans.T._parse_datatype_string(plans.FORECAST_FILE_SCHEMA).names
+    write = lambda df, name: df.coalesce(1).write.option("header", True).csv(str(tmp_path / name)) or str(tmp_path / name)
+    good = write(uploads.select(*reversed(names)).limit(5), "good")
+    bad = [write(uploads.select(*names).withColumn("week", F.lit("soon")), "type"), write(uploads.select(*names[1:]), "column")]
+    assert plans.append_forecast_files(store, [good]).count() == 5
+    for path in bad:
+        with pytest.raises(ValueError, match=path):
+            plans.append_forecast_files(store, [path])
+    assert plans.append_forecast_files(store, [good]).count() == 10
+    with pytest.raises(ValueError, match="no columns"):
+        store.append("forecast_files", spark.range(1))

@@ -15,6 +15,8 @@ CASES = [
     (plans.orders_vs_shipments, plans.ORDERS_VS_SHIPMENTS_SQL),
     (plans.ordered_not_shipped, plans.ORDERED_NOT_SHIPPED_SQL),
     (plans.orders_done_by_date, plans.ORDERS_DONE_BY_DATE_SQL),
+    (plans.orders_done_detail, plans.ORDERS_DONE_DETAIL_SQL),
+    (plans.order_state_history, plans.ORDER_STATE_HISTORY_SQL),
     (plans.pick_pack_ship_productivity, plans.PICK_PACK_SHIP_PRODUCTIVITY_SQL),
 ]
 
@@ -73,3 +75,13 @@ def test_shipping_cost_splits_add_up(spark, sf):
     assert all(r.primary_product_name is not None for r in rows)
     keys = [(r.order_number, r.number) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_order_state_history_worked_example(spark):
+    at = lambda day: dt.datetime(2024, 1, day)
+    exports = spark.createDataFrame(
+        [(1, 7, "draft", at(1)), (2, 7, "done", at(3)), (3, 7, "draft", at(3)), (4, 7, "draft", at(5)), (5, 7, "done", at(9)),
+         (5, 7, "done", at(9)), (6, 7, "draft", at(11)), (7, 8, None, at(2))], "id long, order_id long, state string, write_date timestamp")
+    got = [tuple(r) for r in ops.order_state_history(exports).orderBy("order_id", "valid_from").collect()]
+    assert got == [(7, "draft", at(1), at(9), 3, False), (7, "done", at(9), at(11), 1, False), (7, "draft", at(11), None, 1, True),
+                   (8, None, at(2), None, 1, True)]
