@@ -12,16 +12,6 @@ from pyspark.sql import functions as F
 NEW_YORK = "America/New_York"
 
 
-def sunday_week(d: Column) -> Column:
-    """Week of year 0-53 with weeks starting on Sunday (week 0 before the first Sunday)."""
-    return F.floor((F.dayofyear(d) + 7 - F.dayofweek(d)) / 7).cast("int")
-
-
-def sunday_on_or_before(d: Column) -> Column:
-    """The Sunday on or before ``d`` (Spark's dayofweek: Sunday = 1)."""
-    return F.date_sub(d, F.dayofweek(d) - 1)
-
-
 def iso_year(d: Column) -> Column:
     return F.extract(F.lit("YEAROFWEEK"), d).cast("int")
 

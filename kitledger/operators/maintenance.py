@@ -130,11 +130,6 @@ def patch_from_corrections(target: DataFrame, fixes: DataFrame, on: list[str], c
                       if c in columns else F.col(c) for c in target.columns])
 
 
-def update_where(df: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
-    """Conditional update: assigned columns change on rows meeting ``condition``."""
-    return df.withColumns({c: F.when(condition, v).otherwise(F.col(c)) for c, v in assignments.items()})
-
-
 def repair_column_type(df: DataFrame, column: str) -> DataFrame:
     """Rewrite a numeric flag column as boolean: positive is true, everything else (NULL too) false."""
     return df.withColumn(column, F.coalesce(F.col(column) > 0, F.lit(False)))

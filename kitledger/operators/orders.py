@@ -66,7 +66,7 @@ current_orders AS (
 
 
 def running_number(rows: DataFrame, key: list[str], bucket: Column, order: list[Column],
-                   name: str) -> DataFrame:
+                   name: str, total: str | None = None) -> DataFrame:
     """``row_number()`` per ``key`` in (``bucket``, *order*) order, without one task per key.
 
     A single key (a marketplace account, a wholesale buyer) can own a large
@@ -75,12 +75,14 @@ def running_number(rows: DataFrame, key: list[str], bucket: Column, order: list[
     groups and shifted by the row count of the key's earlier buckets.  The
     shift is a window over one row per (key, bucket), so with a day bucket a
     key contributes at most one row per calendar day to it.  ``bucket`` must
-    be non-null and must not decrease along ``order``.
+    be non-null and must not decrease along ``order``.  ``total`` names a column
+    for the key's number of rows.
     """
     bucketed = rows.withColumn("_bucket", bucket)
     counts = bucketed.groupBy(*key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    totals = [F.sum("_n").over(Window.partitionBy(*key)).alias(total)] if total else []
+    offsets = counts.select(*key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), *totals)
     local = F.row_number().over(Window.partitionBy(*key, "_bucket").orderBy(*order))
     return (bucketed.withColumn("_local", local)
             .join(offsets, [*key, "_bucket"])

@@ -124,10 +124,6 @@ def comparison_dates(as_of, n: int = 1) -> dict[str, dt.date]:
 def booked_revenue_comparison(invoices: DataFrame, as_of="2024-06-30", n: int = 1) -> DataFrame:
     """Invoiced revenue per company on as-of, the matching weekday last year and n months back."""
     dates = comparison_dates(as_of, n)
-    period = None
-    for label, day in dates.items():
-        cond = F.col("invoice_date") == F.lit(day)
-        period = F.when(cond, F.lit(label)) if period is None else period.when(cond, F.lit(label))
     picked = invoices.filter((F.col("invoice_type") == "out")
                              & F.col("state").isin("paid", "posted")
                              & F.col("invoice_date").isin(*dates.values()))
@@ -148,8 +144,7 @@ def customer_nth_order(orders: DataFrame, since="2022-01-01", marketplace_custom
 
     Ranks are computed on one row per order (not per line) and joined back,
     split by confirmation day so one large customer is spread over many
-    tasks; the per-customer maximum is a plain aggregate with map-side
-    combine.
+    tasks; the customer's total comes from the same per-day counts.
     """
     header = ["customer_id", "order_id", "order_number", "confirmation_time"]
     kept = orders.filter(is_valid() & is_external() & (F.col("order_date") >= lit_date(since))
@@ -166,9 +161,8 @@ def customer_nth_order(orders: DataFrame, since="2022-01-01", marketplace_custom
         lines.select(*header).distinct(), ["customer_id"],
         F.coalesce(F.to_date("confirmation_time"), last_day),
         [F.col("confirmation_time").asc_nulls_last(), F.col("order_number").asc_nulls_last(),
-         F.col("order_id").asc()], "nth_order")
-    counts = ranked_orders.groupBy("customer_id").agg(F.max("nth_order").alias("order_count"))
-    ranked = ranked_orders.join(counts, "customer_id").select("order_id", "nth_order", "order_count")
+         F.col("order_id").asc()], "nth_order", total="order_count")
+    ranked = ranked_orders.select("order_id", "nth_order", "order_count")
     return (lines.join(ranked, "order_id")
             .select(*header, "product_code", "quantity", "amount", "nth_order", "order_count",
                     F.when(F.col("order_count") > 1, F.lit("multipleOrders"))
