@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kitledger.llm.words import text_blocks
+from kitledger.llm.words import BLOCK_ROWS, text_blocks
 from kitledger.sources.tables import read_table
 
 BUCKETS = 4096
@@ -67,6 +67,13 @@ def prepared(texts: pa.Array) -> pa.Array:
                                        pa.scalar(" ", pa.large_string()))
 
 
+def prepared_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``text_blocks`` of the prepared texts, which are never all copied at once."""
+    for start in range(0, len(texts), BLOCK_ROWS):
+        for first, data, offsets in text_blocks(prepared(texts.slice(start, BLOCK_ROWS))):
+            yield start + first, data, offsets
+
+
 def codewords(languages: int) -> np.ndarray:
     """A (languages, bits) matrix of -1 and 1 with codewords far apart.
 
@@ -112,7 +119,7 @@ class LanguageModel:
         names, best = [], []
         worded = pc.match_substring_regex(texts.cast(pa.large_string()).fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
         if self.languages:
-            for _, data, offsets in text_blocks(prepared(texts)):
+            for _, data, offsets in prepared_blocks(texts):
                 share = self.scores(trigram_counts(data, offsets))
                 names.append(share.argmax(axis=1))
                 best.append(share.max(axis=1))
@@ -141,7 +148,7 @@ def fit_languages(texts: DataFrame, training_texts: int = TRAINING_TEXTS) -> Lan
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             label = np.array([number[x] for x in batch.column(1).to_pylist()])
-            for first, data, offsets in text_blocks(prepared(batch.column(0))):
+            for first, data, offsets in prepared_blocks(batch.column(0)):
                 counts = trigram_counts(data, offsets)
                 # A long text teaches no more than a short one.
                 counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1) / 100

@@ -59,18 +59,17 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     """Yield (first row, bytes, row offsets into the bytes) for blocks of rows; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string()).fill_null("")
-    if len(texts) == 0:
-        return
-    _, offset_buffer, data = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
-    first = 0
-    while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1
-        last = min(max(last, first + 1), first + BLOCK_ROWS, len(texts))
-        yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-        first = last
+    for start in range(0, len(texts), BLOCK_ROWS):  # only so many rows are ever copied at once
+        part = texts.slice(start, BLOCK_ROWS).cast(pa.large_string()).fill_null("")
+        _, offset_buffer, data = part.buffers()
+        offsets = np.frombuffer(offset_buffer, dtype=np.int64)[part.offset:part.offset + len(part) + 1]
+        data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
+        first = 0
+        while first < len(part):
+            last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1
+            last = min(max(last, first + 1), len(part))
+            yield start + first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+            first = last
 
 
 def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = BYTE_VALUES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
