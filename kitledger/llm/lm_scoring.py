@@ -1,9 +1,10 @@
 """Cross-entropy difference between two language models.
 
 A target model is counted on documents labelled good and a background model on
-all documents.  Both are 5-gram models over the same 64 symbols with the same
-smoothing, so a document's mean difference in loss per symbol tells how much
-more it resembles the target than the corpus at large.
+all documents.  Both are models of byte 5-grams with the same smoothing, so a
+document's mean difference in loss per symbol tells how much more it resembles
+the target than the corpus at large.  Every 5-gram of the corpus has its own
+row in a table, so the models grow with the text they are made from.
 """
 
 from __future__ import annotations
@@ -12,71 +13,105 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kitledger.llm.count_tables import table_sums
 from kitledger.llm.membership import rows_with_keys
+from kitledger.llm.tables import keep
 from kitledger.llm.words import text_blocks
 from kitledger.sources.tables import read_table
 
-SYMBOLS = 64
-EARLIER = 256  # classes of the three symbols before the last one
+ORDER = 5
+SYMBOLS = 256
 SMOOTHING = 50.0
-
-
-def _symbol_table() -> np.ndarray:
-    """Bytes to symbols: a-z 1-26, capitals by thirds 27-29, white space 0, digits 30, ASCII signs 31-47, other bytes 48-63."""
-    table = np.zeros(256, np.uint32)
-    for byte in range(256):
-        character = chr(byte)
-        if byte >= 128:
-            table[byte] = 48 + byte % 16
-        elif character.islower():
-            table[byte] = 1 + byte - ord("a")
-        elif character.isupper():
-            table[byte] = 27 + (byte - ord("A")) // 9
-        elif character.isdigit():
-            table[byte] = 30
-        elif byte > 32:
-            table[byte] = 31 + byte % 17
-    return table
-
-
-SYMBOL = _symbol_table()
-
-
-def contexts_and_symbols(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per byte, its cell in a table of (last symbol, class of earlier symbols, symbol); rows begin after white space."""
-    symbols = SYMBOL[data]
-    before = np.zeros((4, len(data)), np.uint32)
-    for back in range(1, 5):
-        before[back - 1, back:] = symbols[:-back] if back < len(data) else 0
-        starts = offsets[:-1]
+GROUP_BYTES = 1 << 24  # text that looks up its 5-grams together
+ROW_BYTES = 64  # what a row counts for besides its text
+HELD = 64  # lists of counts that a task merges at once
+
+
+def text_grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per byte, the 5-gram that ends with it: the byte itself lowest, earlier ones above; rows begin after spaces."""
+    grams = data.astype(np.int64)
+    starts = offsets[:-1]
+    for back in range(1, ORDER):
+        before = np.full(len(data), ord(" "), np.int64)
+        before[back:] = data[:-back]
         for inside in range(back):  # nothing is read from the row before
             at = starts + inside
-            before[back - 1, at[at < offsets[1:]]] = 0
-    earlier = (before[1] << np.uint32(12)) | (before[2] << np.uint32(6)) | before[3]
-    earlier = (earlier * np.uint32(2654435761)) >> np.uint32(24)
-    return (((before[0] * np.uint32(EARLIER)) + earlier) * np.uint32(SYMBOLS) + symbols).astype(np.int64)
+            before[at[at < offsets[1:]]] = ord(" ")
+        grams |= before << (8 * back)
+    return grams
+
+
+def with_groups(texts: DataFrame) -> DataFrame:
+    """Number neighbouring rows of (id, text) by groups of about ``GROUP_BYTES``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            if batch.num_rows:
+                ends = seen + np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES)
+                seen = int(ends[-1])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(task + ends // GROUP_BYTES)], names=["id", "text", "group"])
 
+    return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, text string, group long")
 
-def count_symbols(batch: pa.RecordBatch, table: np.ndarray) -> None:
-    """Add a batch's first column, texts, to the counts."""
-    for _, data, offsets in text_blocks(batch.column(0)):
-        if len(data):
-            table += np.bincount(contexts_and_symbols(data, offsets), minlength=len(table))
 
+def count_grams(texts: DataFrame) -> DataFrame:
+    """The 5-grams of each group with their counts; a group may come in several parts."""
+    def merged(group: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        grams, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+        order = np.argsort(grams, kind="stable")
+        grams = grams[order]
+        first = np.flatnonzero(np.diff(grams, prepend=-1))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(first), group)), pa.array(grams[first]), pa.array(np.add.reduceat(counts[order], first))],
+            names=["group", "gram", "n"])
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """-log p(symbol | context) for every cell; shorter contexts smooth longer ones."""
-    full = counts.reshape(SYMBOLS, EARLIER, SYMBOLS).astype(np.float64)
-    pair = full.sum(axis=1)
-    single = pair.sum(axis=0)
-    p1 = (single + 1) / (single.sum() + SYMBOLS)
-    p2 = (pair + SMOOTHING * p1) / (pair.sum(axis=1, keepdims=True) + SMOOTHING)
-    p5 = (full + SMOOTHING * p2[:, None, :]) / (full.sum(axis=2, keepdims=True) + SMOOTHING)
-    return -np.log(p5).astype(np.float32).reshape(-1)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, current = [], -1
+        for batch in batches:
+            groups = batch.column(0).to_numpy()
+            starts = np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
+            for start, end in zip(starts, [*starts[1:], len(groups)], strict=False):
+                if held and groups[start] != current:
+                    yield merged(current, held)
+                    held = []
+                current = int(groups[start])
+                for _, data, offsets in text_blocks(batch.column(1).slice(start, end - start)):
+                    if len(data):
+                        held.append(np.unique(text_grams(data, offsets), return_counts=True))
+                    if len(held) == HELD:
+                        yield merged(current, held)
+                        held = []
+        if held:
+            yield merged(current, held)
+
+    return texts.select("group", "text").mapInArrow(run, "group long, gram long, n long")
+
+
+def gram_losses(counts: DataFrame) -> DataFrame:
+    """-log p(last symbol | earlier ones) in both models for every row of (gram, target, background).
+
+    Shorter contexts smooth longer ones, down to equally likely symbols, so a
+    5-gram that the target lacks gets what its shorter ends are worth there.
+    """
+    models = ["target", "background"]
+    shorter = None
+    for length in range(1, ORDER + 1):
+        grams = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("gram")).agg(
+            *[F.sum(m).alias(m) for m in models]) if length < ORDER else counts
+        context = Window.partitionBy(F.shiftright("gram", 8))  # at most one row per symbol
+        grams = grams.select("*", *[F.sum(m).over(context).alias(f"{m}_all") for m in models])
+        if shorter is None:
+            grams = grams.select("*", *[F.lit(1 / SYMBOLS).alias(f"{m}_less") for m in models])
+        else:
+            end = F.col("gram").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1))
+            grams = grams.withColumn("end", end).join(shorter, "end")
+        likely = {m: (F.col(m) + SMOOTHING * F.col(f"{m}_less")) / (F.col(f"{m}_all") + SMOOTHING) for m in models}
+        shorter = grams.select(F.col("gram").alias("end"), *[p.alias(f"{m}_less") for m, p in likely.items()])
+    return shorter.select(F.col("end").alias("gram"), *[(-F.log(f"{m}_less")).cast("float").alias(m) for m in models])
 
 
 def score_by_models(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -90,32 +125,41 @@ def score_by_models(docs: DataFrame, target: DataFrame, id_column: str = "doc_id
     at all.  Without any target text both models are smoothed from nothing or
     the corpus alone.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = keep(with_groups(docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))), "texts")
     wanted = target.select(F.col(id_column).alias("id")).where("id is not null").distinct()
-    chosen = rows_with_keys(texts, wanted, "id").join(wanted.hint("merge"), "id", "left_semi")
-    size = SYMBOLS * EARLIER * SYMBOLS
-    like = losses(table_sums(chosen.select("text"), count_symbols, size))
-    general = losses(table_sums(texts.select("text"), count_symbols, size))
-    models = docs.sparkSession.sparkContext.broadcast(np.stack([like, general], axis=1))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in text_blocks(batch.column(1)):
-                rows, length = len(offsets) - 1, np.diff(offsets)
-                sums = np.zeros((rows, 2))
-                if len(data):
-                    filled = np.flatnonzero(length)
-                    sums[filled] = np.add.reduceat(models.value[contexts_and_symbols(data, offsets)], offsets[filled],
-                                                   axis=0, dtype=np.float64)
-                mean = sums / np.maximum(length, 1)[:, None]
-                none = length == 0
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, rows), pa.array(length, pa.int64()), pa.array(mean[:, 0], mask=none),
-                     pa.array(mean[:, 1], mask=none), pa.array(mean[:, 1] - mean[:, 0], mask=none)],
-                    names=[id_column, "symbols", "target_loss", "background_loss", "score"])
+    chosen = rows_with_keys(texts.select("id", "text"), wanted, "id").join(wanted.hint("merge"), "id", "left_semi")
+    found = keep(count_grams(texts), "grams")
+    like = count_grams(chosen.select(F.lit(0).cast("long").alias("group"), "text"))
+    none = F.lit(0).cast("long")
+    counts = keep(found.select("gram", none.alias("target"), F.col("n").alias("background"))
+                  .unionByName(like.select("gram", F.col("n").alias("target"), none.alias("background")))
+                  .groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "counts")
+    losses = found.select("group", "gram").join(gram_losses(counts), "gram")
+
+    def run(rows: pa.Table, known: pa.Table) -> pa.Table:
+        grams = known["gram"].to_numpy()
+        order = np.argsort(grams)
+        grams, models = grams[order], np.stack([known["target"].to_numpy(), known["background"].to_numpy()], axis=1)[order]
+        sums, lengths = [np.zeros((0, 2))], [np.zeros(0, np.int64)]
+        for _, data, offsets in text_blocks(rows["text"]):
+            length = np.diff(offsets)
+            total = np.zeros((len(length), 2))
+            if len(data):
+                filled = np.flatnonzero(length)
+                total[filled] = np.add.reduceat(models[np.searchsorted(grams, text_grams(data, offsets))], offsets[filled],
+                                                axis=0, dtype=np.float64)
+            sums.append(total)
+            lengths.append(length)
+        length = np.concatenate(lengths)
+        mean, empty = np.concatenate(sums) / np.maximum(length, 1)[:, None], length == 0
+        return pa.Table.from_arrays(
+            [rows["id"], pa.array(length, pa.int64()), pa.array(mean[:, 0], mask=empty), pa.array(mean[:, 1], mask=empty),
+             pa.array(mean[:, 1] - mean[:, 0], mask=empty)],
+            names=[id_column, "symbols", "target_loss", "background_loss", "score"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return texts.mapInArrow(run, f"`{id_column}` {kind}, symbols long, target_loss double, background_loss double, score double")
+    return texts.groupBy("group").cogroup(losses.groupBy("group")).applyInArrow(
+        run, f"`{id_column}` {kind}, symbols long, target_loss double, background_loss double, score double")
 
 
 def model_scores(spark: SparkSession, base: str) -> DataFrame:

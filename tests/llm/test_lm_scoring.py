@@ -5,35 +5,28 @@ from __future__ import annotations
 import math
 from collections import Counter
 
-from kitledger.llm.lm_scoring import EARLIER, SMOOTHING, SYMBOL, SYMBOLS, model_scores, score_by_models
+from kitledger.llm.lm_scoring import ORDER, SMOOTHING, SYMBOLS, model_scores, score_by_models
 from kitledger.sources.tables import read_table
 
 
 def plain_losses(texts: list[str]):
-    def cells(text):
-        s = [0] * 4 + [int(SYMBOL[b]) for b in text.encode()]
-        for k in range(4, len(s)):
-            earlier = ((s[k - 2] << 12 | s[k - 3] << 6 | s[k - 4]) * 2654435761 % 2 ** 32) >> 24
-            yield s[k - 1], earlier, s[k]
-    full = Counter(c for t in texts for c in cells(t))
-    row, pair, last, one = Counter(), Counter(), Counter(), Counter()
-    for (a, e, s), n in full.items():
-        row[a, e] += n
-        pair[a, s] += n
-        last[a] += n
-        one[s] += n
-    def loss(text):
-        total = 0.0
-        for a, e, s in cells(text):
-            p1 = (one[s] + 1) / (sum(one.values()) + SYMBOLS)
-            p2 = (pair[a, s] + SMOOTHING * p1) / (last[a] + SMOOTHING)
-            total -= math.log((full[a, e, s] + SMOOTHING * p2) / (row[a, e] + SMOOTHING))
-        return total / len(text.encode())
-    return loss
+    def grams(text):
+        data = b" " * (ORDER - 1) + text.encode()
+        return [data[k:k + ORDER] for k in range(len(data) - ORDER + 1)]
+    seen, contexts = Counter(), Counter()
+    for gram in (g for t in texts for g in grams(t)):
+        for k in range(ORDER):
+            seen[gram[k:]] += 1
+            contexts[gram[k:-1], ORDER - k] += 1
+    def likely(gram):
+        if not gram:
+            return 1 / SYMBOLS
+        return (seen[gram] + SMOOTHING * likely(gram[1:])) / (contexts[gram[:-1], len(gram)] + SMOOTHING)
+    return lambda text: -sum(math.log(likely(g)) for g in grams(text)) / len(text.encode())
 
 
 def test_equals_plain_counts(spark):
-    assert EARLIER == 256
+    assert ORDER == 5 and SYMBOLS == 256
     texts = [(1, "the cat sat"), (2, "THE CAT!! 12"), (3, "été à la"), (4, ""), (5, None), (6, "a"), (1, "the cat sat"), (None, "on the mat")]
     docs = spark.createDataFrame([(*r, 0.0) for r in texts], "doc_id long, text string, score double").repartition(3)
     got = score_by_models(docs, spark.createDataFrame([(1,), (1,), (99,), (None,)], "doc_id long")).collect()
@@ -50,6 +43,14 @@ def test_equals_plain_counts(spark):
     assert score_by_models(docs.limit(0), docs.limit(0)).collect() == []
 
 
+def test_every_symbol_counts(spark):
+    """Texts that differ only in digits, capitals, signs or accents are told apart."""
+    pairs = [("room 11 11", "room 22 22"), ("ABBA ABBA", "BAAB BAAB"), ("a+b+c", "a<b<c"), ("\u00e0 \u00e0 \u00e0", "\u00f0 \u00f0 \u00f0")]
+    docs = spark.createDataFrame([(2 * k + side, text) for k, pair in enumerate(pairs) for side, text in enumerate(pair)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_by_models(docs, docs.where("doc_id % 2 = 0")).collect()}
+    assert all(scores[2 * k] > scores[2 * k + 1] + 0.01 for k in range(len(pairs)))
+
+
 def test_good_documents_score_higher(spark, sf):
     quality = {r.doc_id: r.quality for r in read_table(spark, sf, "labels").collect()}
     scores = {r.doc_id: r.score for r in model_scores(spark, sf).collect() if r.doc_id in quality}
