@@ -15,39 +15,60 @@ from kitledger.llm.tables import keep
 from kitledger.sources.tables import read_table
 
 
-def in_known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without a recognisable language: no letters, or torn between two languages.
+ROW_KEY = "row_key"
 
-    Rows without a doc_id go too, since later stages decide by id.
-    """
-    model = language_id.fit_languages(docs.select(F.col("doc_id").alias("key"), "text", "lang"))
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add a hash of doc_id and text, which tells rows apart that have no id or share one."""
+    return docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+
+
+def in_known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+    """Drop documents without a recognisable language: no letters, or torn between two languages."""
+    model = language_id.fit_languages(with_row_key(docs).select(F.col(ROW_KEY).alias("key"), "text", "lang"))
     judged = language_id.with_languages(docs, model)
-    return judged.where(F.col("doc_id").isNotNull() & (F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous")).select(docs.columns)
+    return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of every group of near duplicates, and one row of every document."""
-    groups = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(groups.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of every group of near duplicates, and one of rows with the same id and text.
+
+    The smallest id of a group stays, as the likely original that the others
+    resemble most.  Rows without an id, or whose id has several texts, come last.
+    """
+    keyed = with_row_key(docs)
+    shared = keep(keyed.where("doc_id is not null").groupBy("doc_id").agg(F.min(ROW_KEY).alias("least"), F.max(ROW_KEY).alias("most"))
+                  .where("least <> most").select("doc_id", F.lit(True).alias("shared")), "shared-ids")
+    own = F.col("doc_id").isNotNull() & F.col("shared").isNull()
+    keyed = keyed.join(shared, "doc_id", "left").withColumn(
+        ROW_KEY, F.when(own, F.col("doc_id")).otherwise(F.shiftrightunsigned(ROW_KEY, 1)))
+    groups = near_duplicates.near_duplicates(keyed, ROW_KEY).where("kept").select(ROW_KEY).distinct()
+    return keyed.join(groups.hint("merge"), ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that contain a passage of the ``benchmark`` table."""
-    leaks = keep(decontamination.find_leaks(docs, read_table(spark, base, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    leaks = keep(decontamination.find_leaks(keyed, read_table(spark, base, "benchmark"), ROW_KEY).select(ROW_KEY).distinct(), "leaks")
+    return keyed.join(leaks, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeat or drop documents so that domains reach their target shares of all tokens."""
-    rates = mixing.mix_documents(docs, mixing.label_domains(read_table(spark, base, "labels"))).select("doc_id", "copies")
-    return (docs.join(rates.where("copies > 0").hint("merge"), "doc_id")
+    keyed = with_row_key(docs)
+    domains = keep(keyed.select("doc_id", ROW_KEY).join(mixing.label_domains(read_table(spark, base, "labels")), "doc_id")
+                   .select(F.col(ROW_KEY).alias("doc_id"), "domain"), "domains")
+    rates = mixing.mix_documents(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), domains)
+    copies = rates.where("copies > 0").select(F.col("doc_id").alias(ROW_KEY), "copies").distinct()
+    return (keyed.join(copies.hint("merge"), ROW_KEY)
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Deal the documents out to shards, with a gapless slot in each."""
-    placed = sharding.with_shards(docs, "doc_id", {"shard": sharding.SHARDS})
-    return sharding.with_slots(placed, "shard", ["doc_id"])
+    """Deal the documents out to shards by id, or by text without one, with a gapless slot in each."""
+    keyed = with_row_key(docs).withColumn("home", F.coalesce("doc_id", ROW_KEY))
+    placed = sharding.with_shards(keyed, "home", {"shard": sharding.SHARDS})
+    return sharding.with_slots(placed, "shard", [ROW_KEY]).drop(ROW_KEY, "home")
 
 
 STAGES = [

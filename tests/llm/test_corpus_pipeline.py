@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from kitledger.llm.tables import keep
 from kitledger.sources.tables import read_table
@@ -17,9 +19,26 @@ def test_stages(spark, sf):
         sizes.append(docs.count())
         if name != "sharding":
             assert docs.columns == columns
+        if name == "language identification":
+            assert [r.text for r in docs.where("doc_id is null or doc_id >= 1000000000").collect()] == ["some text"]
     whole, recognised, distinct, clean, mixed, sharded = sizes
-    assert whole - 10 <= recognised <= whole + 3
+    assert whole - 10 <= recognised <= whole + 4
     assert 0.8 * whole < distinct < recognised and 0.9 * distinct < clean < distinct
     assert 0.8 * clean < mixed < 1.3 * clean and sharded == mixed
-    rows = docs.groupBy("shard").agg({"slot": "max", "doc_id": "count"}).collect()
-    assert all(r["max(slot)"] == r["count(doc_id)"] - 1 for r in rows)
+    rows = docs.groupBy("shard").agg(F.max("slot").alias("last"), F.count("*").alias("rows")).collect()
+    assert all(r["last"] == r["rows"] - 1 for r in rows)
+
+
+def test_texts_without_an_id_of_their_own_stay(spark, sf):
+    docs = read_table(spark, sf, "documents")
+    odd = docs.withColumn("doc_id", F.expr("case when doc_id % 3 > 0 then doc_id when doc_id % 2 = 0 then -1 end"))
+    assert odd.where("doc_id is null").count() > 100 and odd.where("doc_id = -1").count() > 100
+    for name, stage in corpus_pipeline.STAGES[:2]:
+        docs, odd = keep(stage(spark, docs, sf), "stage"), keep(stage(spark, odd, sf), "stage")
+        assert odd.count() == docs.count(), name
+    for name, stage in corpus_pipeline.STAGES[2:]:
+        before, odd = odd.count(), keep(stage(spark, odd, sf), "stage")
+        assert 0.8 * before < odd.count() < 1.3 * before, name
+    for some in ("doc_id is null", "doc_id = -1"):
+        assert odd.where(some).select("text").distinct().count() > 50
+    assert odd.where("doc_id is null").select("shard").distinct().count() > 20
