@@ -330,10 +330,14 @@ def kit_availability(boms: DataFrame, stock: DataFrame, parent_warehouse: str =
     """Single-level kit check: buildable units of each kit and whether its components are in stock.
 
     ``stock`` has one row per product and warehouse (see ``current_stock``).
-    Every component is looked at in each warehouse that holds it.
+    Every component is looked at in each warehouse that holds it.  A BOM
+    without inputs, or without outputs, gives no edge; an input without a code
+    is an edge that nothing in stock can serve.
     """
-    edges = (bom_edges(boms).filter(F.col("output").isNotNull())
-             .select(F.col("output").alias("parent"), F.col("input").alias("child"), "quantity"))
+    edges = (boms.filter("active").select(F.explode("outputs").alias("o"), "inputs")
+             .select(F.col("o.product_code").alias("parent"), F.explode("inputs").alias("i"))
+             .filter(F.col("parent").isNotNull())
+             .select("parent", F.col("i.product_code").alias("child"), F.col("i.quantity").alias("quantity")))
     available = stock.select(F.col("product").alias("child"), F.col("qty_available").alias("available"))
     per_pair = (edges.join(available, "child", "left").groupBy("parent")
                 .agg(F.min(F.coalesce(F.try_divide(F.col("available"), F.col("quantity")), F.lit(0.0))).alias("_least"),

@@ -208,14 +208,18 @@ PORTFOLIOS = {1: "Home and outdoor", 2: "Home and outdoor", 3: "Home and outdoor
               4: "Specialty", 5: "Specialty", 6: "Wholesale"}
 
 
-def income_statement(journal: DataFrame, cogs: DataFrame, portfolios: dict[int, str] | None = None) -> DataFrame:
+def income_statement(journal: DataFrame, cogs: DataFrame, portfolios: dict[int, str] | None = None,
+                     least_costed: float = 0.5) -> DataFrame:
     """Journal lines with booked cost of goods sold replaced by the computed one.
 
     ``journal`` has one entry per row with its lines nested.  Where ``cogs``
     has a company's month, lines booked to the COGS account (by code, or by
     name if the code is missing) give way to one computed line; all other
-    lines stay, also with NULL account fields or amounts.  An entry without a
-    period belongs to the month of its date.  ``portfolio`` labels the company.
+    lines stay, also with NULL account fields or amounts.  The computed line
+    says in ``uncosted_qty`` how many units it leaves out for want of a cost.
+    A month with costs for less than ``least_costed`` of its units keeps its
+    booked lines, unless it has none.  An entry without a period belongs to
+    the month of its date.  ``portfolio`` labels the company.
     """
     code, name = COGS_ACCOUNT
     period = F.coalesce("period_name", F.date_format("entry_date", "yyyy-MM"))
@@ -223,13 +227,17 @@ def income_statement(journal: DataFrame, cogs: DataFrame, portfolios: dict[int,
              .select("company_id", "number", "period_name", "l.account_code", "l.account_name", "l.account_type",
                      "l.debit", "l.credit", "l.description", "l.contact_name"))
     booked = F.coalesce(F.col("account_code") == code, F.col("account_name") == name, F.lit(False))
+    booked_months = lines.filter(booked).select("company_id", "period_name").distinct().withColumn("is_booked", F.lit(True))
+    covered = F.col("costed_qty") >= least_costed * (F.col("costed_qty") + F.col("uncosted_qty"))
+    cogs = cogs.join(booked_months, ["company_id", "period_name"], "left").filter(covered | F.col("is_booked").isNull())
     months = cogs.select("company_id", "period_name", F.lit(True).alias("computed"))
     kept = (lines.join(months, ["company_id", "period_name"], "left")
-            .filter(~(booked & F.coalesce("computed", F.lit(False)))).drop("computed"))
+            .filter(~(booked & F.coalesce("computed", F.lit(False)))).drop("computed")
+            .withColumn("uncosted_qty", F.lit(None).cast("double")))
     computed = cogs.select("company_id", F.lit(None).cast("string").alias("number"), "period_name", "account_code",
                            "account_name", F.lit("Cost of Goods Sold").alias("account_type"), "debit", "credit",
                            F.lit("computed cost of goods sold").alias("description"),
-                           F.lit(None).cast("string").alias("contact_name"))
+                           F.lit(None).cast("string").alias("contact_name"), "uncosted_qty")
     label = None
     for company, portfolio in (PORTFOLIOS if portfolios is None else portfolios).items():
         fits = F.col("company_id") == company

@@ -96,27 +96,18 @@ def seasonal_indices(uploads: DataFrame) -> DataFrame:
             .filter(F.col("szn_index").isNotNull()))
 
 
-def seasonal_index_summary(indices: DataFrame, style: str = "week") -> DataFrame:
-    """Per SKU the first period of each distinct seasonal index, joined into one string.
+def seasonal_index_summary(indices: DataFrame) -> DataFrame:
+    """Per SKU the first week of each distinct seasonal index, in one line of text.
 
-    Style 'week': 'week:<w> seasonal_index:<index>' joined with ' | '; style
-    'period': 'w:<period> | s:<index>' joined with ', '.  Entries are sorted
-    by period so the text is repeatable.
+    The text reads like "2024-W27 +15.0%; 2024-W30 -3.2%": how far the week
+    lies above or below the SKU's average week, in order of time.
     """
-    first = indices.groupBy("sku", "szn_index").agg(F.min("week_period").alias("mwp"))
-    weeks = indices.select("sku", F.col("week_period").alias("mwp"), "week").groupBy("sku", "mwp").agg(
-        F.min("week").alias("week"))
-    rows = first.join(weeks, ["sku", "mwp"], "left")
-    if style == "week":
-        text = F.concat(F.lit("week:"), F.col("week").cast("string"), F.lit(" seasonal_index:"),
-                        F.format_number(F.col("szn_index"), 3))
-        sep = " | "
-    else:
-        text = F.concat(F.lit("w:"), F.col("mwp").cast("string"), F.lit(" | s:"), F.col("szn_index").cast("string"))
-        sep = ", "
-    return (rows.groupBy("sku")
-            .agg(F.array_sort(F.collect_list(F.struct("mwp", "szn_index", text.alias("t")))).alias("_l"))
-            .select("sku", F.array_join(F.transform("_l", lambda x: x["t"]), sep).alias("summary")))
+    first = indices.groupBy("sku", "szn_index").agg(F.min("week_period").alias("period"))
+    year, week = F.floor(F.col("e.period") / 100), F.col("e.period") % 100
+    entry = F.format_string("%d-W%02d %+.1f%%", year, week, (F.col("e.szn_index") - 1) * 100)
+    return (first.select("sku", F.struct("period", "szn_index").alias("e")).select("sku", "e", entry.alias("text"))
+            .groupBy("sku").agg(F.array_sort(F.collect_list(F.struct("e", "text"))).alias("entries"))
+            .select("sku", F.array_join("entries.text", "; ").alias("summary")))
 
 
 def active_forecasts(headers: DataFrame, lines: DataFrame, start, end, today, now_ts=None) -> DataFrame:

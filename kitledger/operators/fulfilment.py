@@ -128,7 +128,7 @@ def orders_vs_shipments(orders: DataFrame, shipments: DataFrame, since="2024-01-
     """Per company, channel and local day: HQ ship orders against orders shipped from operated warehouses."""
     kept = orders.filter(is_valid() & is_external() & (F.col("order_date") >= lit_date(since))
                          & F.exists("lines", lambda l: _hq_ship_line(l) & (l["quantity"] > 0)
-                                    & ~starts_with_ship(l["product_code"])))
+                                    & ~starts_with_ship(l["product_code"], trim=False)))
     day = F.coalesce(F.to_date(shift_hours(F.col("confirmation_time"), -5)), F.col("order_date"))
     o = kept.select("order_id", company_label(F.col("company_id")).alias("company_label"),
                     "channel_name", day.alias("day"))
@@ -225,70 +225,85 @@ def pick_pack_ship_productivity(shipments: DataFrame, since="2024-01-01") -> Dat
                  F.sum("line_items_count").alias("line_items")))
 
 
-# What stands for the primary product of a shipment that no product line is left for.
-FREE_ORDER = "Free order"
-SHIPPING_ONLY = "Shipping charge only"
-NO_LINE_LEFT = "More shipments than product lines"
-REFUNDED = "Refunded order"
+def even_share(amount, parts, position):
+    """Part ``position`` (from 1) of an amount of money split evenly into ``parts``; the parts add up to the cent."""
+    cents = F.round(amount * 100).cast("long")
+    whole = F.floor(cents / parts)
+    return (whole + F.when(position <= cents - whole * parts, 1).otherwise(0)) / 100
+
+
+# What stands in for a product where a parcel's order has none to name.
+CHARGES_ONLY = "(no product, charges only)"
+NO_LINES = "(order without lines)"
+
+
+def shipped_orders(shipments: DataFrame) -> DataFrame:
+    """One row per order of each parcel that left a warehouse of our own, with the product codes moved for it."""
+    return (shipments.filter((F.col("state") == "done") & (F.col("warehouse_type") != "3pl"))
+            .select(F.col("number").alias("shipment_number"), "shipped_date", "carrier", "carrier_service", "tracking_number",
+                    "packages_count", "shipment_region_name", F.coalesce("shipment_cost", F.lit(0.0)).alias("carrier_cost"),
+                    F.explode("moves").alias("m"))
+            .filter(F.col("m.order_number").isNotNull())
+            .groupBy("shipment_number", F.col("m.order_number").alias("order_number"))
+            .agg(*[F.first(c).alias(c) for c in ("shipped_date", "carrier", "carrier_service", "tracking_number", "packages_count",
+                                                 "shipment_region_name", "carrier_cost")],
+                 F.collect_set("m.product_code").alias("moved")))
+
+
+def primary_product(lines, moved):
+    """The line with the greatest amount among an order's products, those in the parcel before all others.
+
+    ``lines`` is an array of (amount, code, name); NULL if it is empty.  Kits
+    are shipped as their components, so the parcel may hold none of them.
+    """
+    ranked = F.transform(lines, lambda l: F.struct(F.array_contains(moved, l["code"]).alias("shipped"),
+                                                   F.coalesce(l["amount"], F.lit(0.0)).alias("amount"), l["code"].alias("code"),
+                                                   l["name"].alias("name")))
+    return F.array_max(ranked)
 
 
 def shipping_cost_analysis(shipments: DataFrame, orders: DataFrame, since="2022-11-01") -> DataFrame:
-    """Per (order, done in-house shipment): shipping charged and carrier cost split evenly, plus primary product.
+    """What shipping earned and cost, for every order in every parcel from our own warehouses.
 
-    Shipping charged net of refunds (refunds summed per order first) is split
-    over the order's shipments; carrier cost over the shipment's orders.  The
-    n-th shipment row of an order (by shipment number) takes the order's n-th
-    product line by amount.  A code that starts with "ship", in any spelling, is
-    a shipping charge and no product.  Split counts are grouped aggregates joined back.
+    An order's shipping charge, less refunds of it, is spread evenly over its
+    parcels, and a parcel's carrier cost over its orders; both add up to the
+    cent.  ``shipping_margin`` is the difference.  A code that starts with
+    "ship", in any spelling, is a charge and no product.  An order and a parcel
+    both hold a bounded number of lines, so each stays one row.
     """
-    s = (shipments.filter((F.col("state") == "done") & (F.col("warehouse_type") != "3pl"))
-         .select("company_id", "number", F.coalesce(F.col("shipment_cost"), F.lit(0.0)).alias("shipment_cost"),
-                 "carrier", "carrier_service", "tracking_number", "packages_count", "shipment_region_name",
-                 "shipped_date", F.explode("moves").alias("m"))
-         .filter(F.col("m.order_number").isNotNull())
-         .select("company_id", F.col("m.order_number").alias("order_number"), "number", "shipment_cost",
-                 "carrier", "carrier_service", "tracking_number", "packages_count", "shipment_region_name",
-                 "shipped_date").distinct())
-    kept = orders.filter(is_valid() & (F.col("order_date") >= lit_date(since)))
-    lines = (order_lines(kept, ["order_number", "channel_name"])
-             .withColumn("is_shipping", F.coalesce(starts_with_ship(F.col("product_code")), F.lit(False))))
-    sale = lines.filter(F.col("line_type") == "sale")
-    totals = (sale.groupBy("order_number")
-              .agg(F.sum("amount").alias("total_order_amt"),
-                   F.coalesce(F.sum(F.when(F.col("is_shipping"), F.col("amount"))), F.lit(0.0))
-                   .alias("_charged"),
-                   F.min("channel_name").alias("channel_name")))
-    refunds = (lines.filter((F.col("line_type") == "refund") & F.col("is_shipping"))
-               .groupBy("order_number").agg(F.sum("amount").alias("refunded_shipping")))
-    net = (totals.join(refunds, "order_number", "left")
-           .withColumn("refunded_shipping", F.coalesce(F.col("refunded_shipping"), F.lit(0.0)))
-           .withColumn("shipping_charged", F.col("_charged") - F.abs(F.col("refunded_shipping"))))
-    rows = s.join(net, "order_number")
-    per_ship = rows.groupBy("number").agg(F.count(F.lit(1)).alias("cs_count"))
-    per_order = rows.groupBy("order_number").agg(F.count(F.lit(1)).alias("so_count"))
-    rows = (rows.join(per_ship, "number").join(per_order, "order_number")
-            .withColumn("rsc", F.row_number().over(Window.partitionBy("order_number").orderBy("number"))))
-    ranked = (sale.filter(F.col("product_code").isNotNull() & ~F.col("is_shipping") & (F.col("amount") > 0))
-              .withColumn("rsc", F.row_number().over(
-                  Window.partitionBy("order_number").orderBy(F.col("amount").desc(), F.col("product_code"))))
-              .select("order_number", "rsc", F.col("product_code").alias("primary_product"),
-                      F.col("product_variant_name").alias("_pname"), F.col("amount").alias("primary_product_amount")))
-    label = (F.when(F.col("total_order_amt") == 0, FREE_ORDER).when(F.col("total_order_amt") < 0, REFUNDED)
-             .when(F.col("total_order_amt") <= F.col("shipping_charged"), SHIPPING_ONLY).otherwise(NO_LINE_LEFT))
-    return (rows.join(ranked, ["order_number", "rsc"], "left")
-            .select(company_label(F.col("company_id")).alias("company_name"), "order_number", "number",
-                    "total_order_amt", "refunded_shipping", "shipping_charged", "shipment_cost", "carrier",
-                    "carrier_service", "packages_count", "tracking_number", "shipment_region_name",
-                    "shipped_date", "cs_count", "so_count", "rsc",
-                    F.round(F.col("shipping_charged") / F.col("so_count"), 2).alias("dso_cost"),
-                    F.round(F.col("shipment_cost") / F.col("cs_count"), 2).alias("dcs_cost"),
-                    "primary_product",
-                    F.when(F.col("primary_product").isNotNull(), F.coalesce(F.col("_pname"), F.col("primary_product")))
-                    .otherwise(label).alias("primary_product_name"),
-                    "primary_product_amount", "channel_name"))
+    kept = orders.filter(is_valid() & (F.col("order_date") >= lit_date(since)) & F.col("order_number").isNotNull())
+    is_charge = lambda l: F.coalesce(starts_with_ship(l["product_code"]), F.lit(False))
+    total = lambda lines: F.aggregate(lines, F.lit(0.0), lambda s, l: s + F.coalesce(l["amount"], F.lit(0.0)))
+    sold = F.filter("lines", lambda l: l["line_type"] == "sale")
+    charges = F.filter(sold, is_charge)
+    refunds = F.filter("lines", lambda l: (l["line_type"] == "refund") & is_charge(l))
+    products = F.transform(F.filter(sold, lambda l: l["product_code"].isNotNull() & ~is_charge(l)),
+                           lambda l: F.struct(l["amount"].alias("amount"), l["product_code"].alias("code"),
+                                              F.coalesce(l["product_variant_name"], l["product_code"]).alias("name")))
+    order = kept.select("order_number", "order_id", "company_id", "channel_name", total(sold).alias("order_total"),
+                        (total(charges) - F.abs(total(refunds))).alias("order_shipping_charge"), products.alias("products"),
+                        (F.size("lines") > 0).alias("has_lines"))
+    rows = shipped_orders(shipments).join(order, "order_number")
+    parcels = Window.partitionBy("order_id")
+    in_parcel = Window.partitionBy("shipment_number")
+    best = primary_product(F.col("products"), F.col("moved"))
+    return (rows.withColumn("parcels", F.count(F.lit(1)).over(parcels))
+            .withColumn("parcel", F.row_number().over(parcels.orderBy("shipment_number")))
+            .withColumn("orders_in_parcel", F.count(F.lit(1)).over(in_parcel))
+            .withColumn("place", F.row_number().over(in_parcel.orderBy("order_id")))
+            .withColumn("charged", even_share(F.col("order_shipping_charge"), F.col("parcels"), F.col("parcel")))
+            .withColumn("cost", even_share(F.col("carrier_cost"), F.col("orders_in_parcel"), F.col("place")))
+            .withColumn("best", best)
+            .select(company_label(F.col("company_id")).alias("company_name"), "channel_name", "order_number", "order_id", "order_total",
+                    "shipment_number", "shipped_date", "shipment_region_name", "carrier", "carrier_service", "tracking_number",
+                    "packages_count", "parcels", "orders_in_parcel", "order_shipping_charge", "carrier_cost",
+                    F.col("charged").alias("shipping_charged"), F.col("cost").alias("shipping_cost"),
+                    F.round(F.col("charged") - F.col("cost"), 2).alias("shipping_margin"),
+                    F.col("best.code").alias("primary_product"),
+                    F.coalesce(F.col("best.name"), F.when(F.col("has_lines"), CHARGES_ONLY).otherwise(NO_LINES)).alias("primary_product_name"),
+                    F.col("best.amount").alias("primary_product_amount")))
 
 
 def order_primary_product(analysis: DataFrame) -> DataFrame:
-    """The primary product of each shipment row of an order (from ``shipping_cost_analysis``)."""
-    return analysis.select("order_number", "number", "rsc", "primary_product", "primary_product_name",
-                           "primary_product_amount")
+    """What to call each parcel of an order: its most valuable product (from ``shipping_cost_analysis``)."""
+    return analysis.select("order_number", "shipment_number", "primary_product", "primary_product_name", "primary_product_amount")

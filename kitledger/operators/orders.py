@@ -45,9 +45,9 @@ def is_external(channel: str = "channel_name") -> Column:
     return ~F.col(channel).endswith(INTERCOMPANY_SUFFIX)
 
 
-def starts_with_ship(code: Column) -> Column:
-    """Code starting with 'ship' in any case after trimming."""
-    return F.lower(F.trim(code)).startswith("ship")
+def starts_with_ship(code: Column, trim: bool = True) -> Column:
+    """Code starting with 'ship' in any case, after trimming unless ``trim`` is off."""
+    return F.lower(F.trim(code) if trim else code).startswith("ship")
 
 
 def order_lines(orders: DataFrame, header: list[str], outer: bool = False) -> DataFrame:

@@ -275,9 +275,12 @@ SELECT topBomID, sequence, topSku, bomID, level, input, qb, line_qty,
 FROM v
 """
 
-KIT_AVAILABILITY_SQL = f"""
-WITH {BOM_EDGES_CTE},
-edges AS (SELECT output AS parent, input AS child, quantity FROM bom_edges WHERE output IS NOT NULL),
+KIT_AVAILABILITY_SQL = """
+WITH pairs_ AS (
+  SELECT o.product_code AS parent, unnest(inputs) AS i
+  FROM (SELECT unnest(outputs) AS o, inputs FROM production_boms WHERE active)
+),
+edges AS (SELECT parent, i.product_code AS child, i.quantity AS quantity FROM pairs_ WHERE parent IS NOT NULL),
 today AS (
   SELECT product, warehouse_code, max(qty_on_hand) AS qty_on_hand, max(qty_available) AS qty_available
   FROM inventory_snapshots WHERE date_recorded = (SELECT max(date_recorded) FROM inventory_snapshots) GROUP BY ALL

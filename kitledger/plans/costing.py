@@ -11,8 +11,6 @@ from kitledger.plans.bom import exploded
 from kitledger.sources.store import TableStore
 from kitledger.sources.tables import Tables
 
-MAPPING_SCHEMA = "category_name string, company_id long, company_name string"
-
 
 def system_product_cost(spark: SparkSession, base: str) -> DataFrame:
     """Stored system cost per SKU and company (sparse)."""
@@ -32,17 +30,18 @@ def bom_cost_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def assign_category_company(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
-    """Append new product categories to the stored category-to-company mapping; returns the mapping.
+    """Append new product categories to the category-to-company mapping; returns the whole mapping.
 
-    The mapping lives in the table store; a rerun appends nothing new.
+    The stored mapping starts as the given ``category_to_company`` table, whose
+    rows stay as they are.  A rerun appends nothing new.
     """
     t = Tables(spark, base)
     store = store or TableStore.default(spark, base)
-    mapping = store.read("category_company")
-    if mapping is None:
-        mapping = spark.createDataFrame([], MAPPING_SCHEMA)
-    added = ops.assign_category_company(t.products, mapping)
-    store.publish({"category_company": mapping.unionByName(added)})
+    if not store.exists("category_company"):
+        store.publish({"category_company": t.category_to_company.select("category_name", "company_id", "company_name")})
+    added = ops.assign_category_company(t.products, store.read("category_company"))
+    if not added.isEmpty():
+        store.append("category_company", added)
     return store.read("category_company")
 
 

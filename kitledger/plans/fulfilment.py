@@ -152,7 +152,7 @@ o AS (
   WHERE state NOT IN ('draft','cancel','failed','ignored') AND channel_name NOT LIKE '%Intercompany Transfer'
     AND order_date >= DATE '2024-01-01'
     AND len(list_filter(lines, lambda l: l.line_type = 'sale' AND l.quantity > 0 AND l.warehouse_name = 'HQ Warehouse'
-        AND l.fulfil_strategy = 'ship' AND lower(trim(l.product_code)) NOT LIKE 'ship%')) > 0
+        AND l.fulfil_strategy = 'ship' AND lower(l.product_code) NOT LIKE 'ship%')) > 0
 ),
 s AS (
   SELECT DISTINCT m.order_id, number FROM (SELECT number, unnest(moves) AS m FROM shipments

@@ -101,6 +101,16 @@ def test_velocity_and_buildable_worked_example(spark):
     assert {r.min_top for r in out} == {3}
 
 
+def test_kit_availability_worked_example(spark):
+    unit = lambda code, quantity: (code, quantity, "Unit", None)
+    boms = _boms(spark, [(1, "A", True, True, [unit("B", 2.0), unit(None, 1.0)], [("A", 1.0, "Unit")]),
+                         (2, "none", True, True, [], [("E", 1.0, "Unit")]), (3, "old", False, True, [unit("B", 1.0)], [("O", 1.0, "Unit")]),
+                         (4, "C", True, True, [unit("B", 2.0)], [("C", 1.0, "Unit")]), (5, "no product", True, True, [unit("B", 2.0)], [])])
+    stock = spark.createDataFrame([("B", "HQ", 9.0, 5.0), ("C", "HQ", 3.0, 3.0), ("C", "W3P", 8.0, 8.0)],
+                                  "product string, warehouse_code string, qty_on_hand double, qty_available double")
+    assert sorted(map(tuple, ops.kit_availability(boms, stock).collect())) == [("A", 2, 0, 1, 0, 0.0), ("C", 1, 2, 1, 1, 3.0)]
+
+
 def test_popularity_grades(spark):
     df = spark.createDataFrame([(0.5,), (0.2,), (0.1,), (0.01,), (0.0,), (None,)], "r double")
     got = [r.g for r in df.select(ops.popularity_grade(F.col("r")).alias("g")).collect()]

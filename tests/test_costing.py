@@ -88,7 +88,7 @@ def test_income_statement_keeps_lines_with_null_accounts(spark, priced):
                                      (None, None, None, None, 2.0, "other", None)]),
          (1, "J2", None, dt.date(2024, 4, 2), [cogs])],
         f"company_id long, number string, period_name string, entry_date date, lines array<{line}>")
-    got = ops.income_statement(journal, ops.monthly_cogs(*priced)).collect()
+    got = ops.income_statement(journal, ops.monthly_cogs(*priced), least_costed=0.4).collect()
     assert sorted((r.period_name, r.description, r.net) for r in got) == [
         ("2024-04", "booked", -9.0), ("2024-05", "computed cost of goods sold", -17.0), ("2024-05", "other", 2.0)]
 
@@ -101,13 +101,28 @@ def test_costed_and_uncosted_units_are_all_units(spark, sf):
     assert plans.income_statement(spark, sf).filter("description = 'computed cost of goods sold'").count() > 0
 
 
-def test_category_mapping_is_idempotent(spark, sf, tmp_path):
-    store = TableStore(spark, str(tmp_path / "store"))
-    first = plans.assign_category_company(spark, sf, store).count()
-    second = plans.assign_category_company(spark, sf, store).count()
-    cats = plans.Tables(spark, sf).products.filter(F.col("category_name").isNotNull()) \
-        .select("category_name").distinct().count()
-    assert first == second == cats
+def test_booked_cost_stays_where_few_units_have_a_cost(spark):
+    line = "struct<account_code:string, account_name:string, account_type:string, debit:double, credit:double, description:string, contact_name:string>"
+    booked = ("500100", "Cost of Goods Sold", None, 9.0, 0.0, "booked", None)
+    journal = spark.createDataFrame([(1, "J1", month, None, [booked]) for month in ("2024-04", "2024-05")],
+                                    f"company_id long, number string, period_name string, entry_date date, lines array<{line}>")
+    month = lambda name, costed, uncosted: (1, "Alder", name, "500100", "Cost of Goods Sold", 5.0, 0.0, -5.0, costed, uncosted)
+    cogs = spark.createDataFrame(
+        [month("2024-04", 4.0, 6.0), month("2024-05", 6.0, 4.0), month("2024-06", 4.0, 6.0)],
+        "company_id long, company_name string, period_name string, account_code string, account_name string, debit double, credit double, "
+        "net double, costed_qty double, uncosted_qty double")
+    got = ops.income_statement(journal, cogs).orderBy("period_name").collect()
+    assert [(r.period_name, r.net, r.uncosted_qty) for r in got] == [("2024-04", -9.0, None), ("2024-05", -5.0, 4.0), ("2024-06", -5.0, 6.0)]
+
+
+def test_category_mapping_keeps_and_extends_the_given_one(spark, sf, tmp_path):
+    store, tables = TableStore(spark, str(tmp_path / "store")), plans.Tables(spark, sf)
+    first = sorted(map(repr, plans.assign_category_company(spark, sf, store).collect()))
+    assert first == sorted(map(repr, plans.assign_category_company(spark, sf, store).collect()))
+    given = list(map(repr, tables.category_to_company.select("category_name", "company_id", "company_name").collect()))
+    assert set(given) <= set(first) and len(first) > len(given)
+    missing = tables.products.select("category_name").distinct().join(store.read("category_company"), "category_name", "left_anti")
+    assert [r.category_name for r in missing.collect()] == [None]
 
 
 def test_product_vitals_flags(spark, sf):

@@ -63,14 +63,35 @@ def test_bom_refresh_skips_when_fresh(spark, sf, tmp_path):
     assert store.versions()["exploded_bom"] != v1
 
 
-def test_bom_refresh_follows_its_source(spark, sf, tmp_path):
-    base, boms = tmp_path / "tables", plans.Tables(spark, sf).production_boms
-    plans.Tables(spark, sf).products.write.parquet(str(base / "products.parquet"))
-    boms.filter("id % 2 = 0").write.parquet(str(base / "production_boms.parquet"))
-    whole = plans.bom_explosion_refresh(spark, sf).count()
-    assert 0 < plans.bom_explosion_refresh(spark, str(base)).count() < whole
-    boms.filter("id % 2 = 1").write.mode("append").parquet(str(base / "production_boms.parquet"))
-    assert plans.bom_explosion_refresh(spark, str(base)).count() == whole
+def test_stored_explosion_of_the_day_is_kept(spark, sf, tmp_path):
+    base, boms = str(tmp_path / "tables"), plans.Tables(spark, sf).production_boms
+    plans.Tables(spark, sf).products.write.parquet(f"{base}/products.parquet")
+    boms.filter("id % 2 = 0").write.parquet(f"{base}/production_boms.parquet")
+    half = plans.bom_explosion_refresh(spark, base).count()
+    boms.filter("id % 2 = 1").write.mode("append").parquet(f"{base}/production_boms.parquet")
+    # The daily job returns what it stored; reports look at their source and see the new BOMs.
+    assert plans.bom_explosion_refresh(spark, base).count() == half
+    assert plans.exploded(spark, base).count() > half
+    next_day = plans.bom_explosion_refresh(spark, base, as_of="2024-07-01")
+    assert {str(r.ts) for r in next_day.select("ts").distinct().collect()} == {"2024-07-01"} and next_day.count() > half
+
+
+def test_seasonal_summary_worked_example(spark):
+    index = spark.createDataFrame([("A", 202427, 1.15), ("A", 202428, 1.15), ("A", 202502, 0.968), ("A", 202501, 1.0), ("B", 202430, 2.0)],
+                                  "sku string, week_period long, szn_index double")
+    assert {r.sku: r.summary for r in ops.seasonal_index_summary(index).collect()} == {
+        "A": "2024-W27 +15.0%; 2025-W01 +0.0%; 2025-W02 -3.2%", "B": "2024-W30 +100.0%"}
+
+
+def test_active_forecasts_worked_example(spark):
+    header = ("state string, start_date date, end_date date, create_user_name string, write_user_name string, warehouse_name string, name string")
+    headers = spark.createDataFrame([("confirmed", None, None, "ann", None, "HQ", "F1"), ("draft", None, None, "bo", None, "HQ", "F2")], header)
+    lines = spark.createDataFrame([("F1", "A", 1.0), ("F1", "B", 2.0), ("F2", "A", 3.0)], "name string, product_code string, quantity double")
+    now = dt.datetime(2024, 7, 1, 3, 30)
+    (a, b) = ops.active_forecasts(headers, lines, "2024-06-01", "2024-06-30", "2024-06-30", now).orderBy("product_code").collect()
+    assert (a.name, a.product_code, a.quantity, b.quantity, a.create_user_name) == ("F1", "A", 1.0, 2.0, "ann")
+    assert a.run_time == dt.datetime(2024, 6, 30, 23, 30)
+    assert ops.active_forecasts(headers, lines, "2024-06-01", "2024-06-29", "2024-06-30", now).isEmpty()
 
 
 def test_unreadable_log_is_an_error(spark, tmp_path):

@@ -61,20 +61,37 @@ def test_days_to_ship_worked_example(spark):
     assert got == [-2, 1]
 
 
-def test_shipping_cost_splits_add_up(spark, sf):
+def test_shipping_shares_add_up_to_the_cent(spark, sf):
     rows = plans.shipping_cost_analysis(spark, sf).collect()
-    assert rows
-    by_order = {}
+    assert rows and len({(r.order_id, r.shipment_number) for r in rows}) == len(rows)
+    charged, cost = {}, {}
     for r in rows:
-        by_order.setdefault(r.order_number, []).append(r)
-    for order, rs in by_order.items():
-        assert len(rs) == rs[0].so_count
-        assert sorted(r.rsc for r in rs) == list(range(1, len(rs) + 1))
-        total = sum(r.dso_cost for r in rs)
-        assert abs(total - rs[0].shipping_charged) <= 0.01 * len(rs) + 1e-9
-    assert all(r.primary_product_name is not None for r in rows)
-    keys = [(r.order_number, r.number) for r in rows]
-    assert len(keys) == len(set(keys))
+        charged.setdefault((r.order_id, r.order_shipping_charge), []).append(r.shipping_charged)
+        cost.setdefault((r.shipment_number, r.carrier_cost), []).append(r.shipping_cost)
+    for (_, total), shares in [*charged.items(), *cost.items()]:
+        assert abs(sum(shares) - round(total, 2)) < 1e-6
+        assert max(shares) - min(shares) < 0.010001
+
+
+def test_shipping_worked_example(spark):
+    line = "struct<line_type:string, product_code:string, product_variant_name:string, amount:double>"
+    orders = spark.createDataFrame(
+        [(1, "S1", 1, "done", dt.date(2024, 1, 1), "Web", [("sale", "A", "Lamp", 50.0), ("sale", "B", None, 30.0), ("sale", " SHIPPING", None, 10.0),
+                                                           ("refund", "Shipping", None, 2.0)]),
+         (2, "S2", 1, "done", dt.date(2024, 1, 1), "Web", [("sale", "Shipping", None, 5.0)]),
+         (3, "S3", 1, "done", dt.date(2024, 1, 1), None, [])],
+        f"order_id long, order_number string, company_id long, state string, order_date date, channel_name string, lines array<{line}>")
+    parcel = lambda number, cost, moves: (number, "done", "operated", dt.date(2024, 1, 2), cost, "Post", None, None, 1, "TX", moves)
+    shipments = spark.createDataFrame(
+        [parcel("P1", 10.0, [("S1", "B"), ("S1", "B"), ("S2", "X"), ("S3", None)]), parcel("P2", None, [("S1", "part of A")]),
+         parcel("P3", 4.0, [(None, "A")])],
+        "number string, state string, warehouse_type string, shipped_date date, shipment_cost double, carrier string, carrier_service string, "
+        "tracking_number string, packages_count long, shipment_region_name string, moves array<struct<order_number:string, product_code:string>>")
+    got = ops.shipping_cost_analysis(shipments, orders).orderBy("order_id", "shipment_number")
+    assert [tuple(r) for r in got.select("order_number", "shipment_number", "shipping_charged", "shipping_cost", "shipping_margin",
+                                         "primary_product_name").collect()] == [
+        ("S1", "P1", 4.0, 3.34, 0.66, "B"), ("S1", "P2", 4.0, 0.0, 4.0, "Lamp"),
+        ("S2", "P1", 5.0, 3.33, 1.67, ops.CHARGES_ONLY), ("S3", "P1", 0.0, 3.33, -3.33, ops.NO_LINES)]
 
 
 def test_order_state_history_worked_example(spark):
