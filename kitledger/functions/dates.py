@@ -50,3 +50,9 @@ def lit_date(value) -> Column:
     if isinstance(value, Column):
         return value
     return F.lit(str(value)).cast("date")
+
+
+def utc_micros(ts_ntz: Column) -> Column:
+    """Microseconds from 1970 to a civil time in UTC."""
+    seconds = F.unix_date(F.to_date(ts_ntz)).cast("long") * 86400 + F.hour(ts_ntz) * 3600 + F.minute(ts_ntz) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts_ntz) * 1_000_000).cast("long")

@@ -69,14 +69,15 @@ def _edge_rows(edges: DataFrame) -> DataFrame:
 
 
 def explode_bom(edges: DataFrame, products: DataFrame, max_level: int = 10,
-                as_of="2024-06-30") -> DataFrame:
+                as_of="2024-06-30", tops: DataFrame | None = None) -> DataFrame:
     """Every edge reachable from every top BOM, to ``max_level``, as distinct rows.
 
     Every edge is a level-0 row whose top fields are its own; a row extends to
     each edge whose output equals its input.  Quantities are per edge, not
     multiplied along the path.  Cycles repeat until the cap.  Because the
     result is distinct, the frontier carried between levels is the distinct
-    set of (top fields, input), which bounds the work per level.
+    set of (top fields, input), which bounds the work per level.  ``tops``
+    (topBomID) limits the explosion to these top BOMs.
     """
     spark = edges.sparkSession
     scratch_root(spark)
@@ -85,6 +86,8 @@ def explode_bom(edges: DataFrame, products: DataFrame, max_level: int = 10,
                          F.col("output").alias("topSku"), F.col("BotF").alias("topSkuBotF"),
                          F.col("bom_name").alias("topBomName"), F.col("bomID").alias("topBomID"),
                          F.lit(0).cast("long").alias("level")).distinct()
+    if tops is not None:
+        level0 = level0.join(tops, "topBomID", "left_semi").select(*level0.columns)
     current = level0.checkpoint()
     levels = [current]
     # Edges keyed by the output they make, for the join with the frontier's inputs.

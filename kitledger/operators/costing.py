@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kitledger.functions.company import COMPANY_NAMES, company_label
 from kitledger.functions.uom import convert_uom
-from kitledger.operators.orders import starts_with_ship
+from kitledger.operators.orders import is_external, is_firm, order_lines, starts_with_ship
 
 COMPANY_IDS = tuple(COMPANY_NAMES)
 COGS_ACCOUNT = ("500100", "Cost of Goods Sold")
@@ -247,3 +247,51 @@ def income_statement(journal: DataFrame, cogs: DataFrame, portfolios: dict[int,
             .withColumn("portfolio", F.lit(None).cast("string") if label is None else label)
             .withColumn("net", F.coalesce("credit", F.lit(0.0)) - F.coalesce("debit", F.lit(0.0)))
             .withColumn("period_month", F.to_date("period_name", "yyyy-MM")))
+
+
+def unit_costs(waterfall: DataFrame) -> DataFrame:
+    """Each SKU's unit cost by company (``by_company``), and that of the lowest company id that has one (``any_company``).
+
+    Of several BOMs the default one counts: lowest sequence, then lowest id.
+    """
+    return (waterfall.groupBy("product_code", "company_id")
+            .agg(F.min_by("unit_cost", F.struct("sequence", "bom_id")).alias("unit_cost"))
+            .groupBy("product_code")
+            .agg(F.map_from_entries(F.collect_list(F.struct("company_id", "unit_cost"))).alias("by_company"),
+                 F.min_by("unit_cost", "company_id").alias("any_company")))
+
+
+def carrier_cost_shares(shipments: DataFrame) -> DataFrame:
+    """Carrier cost per order: each finished shipment's cost is spread evenly over the orders that it holds."""
+    held = (shipments.filter("state = 'done'")
+            .select(F.coalesce("shipment_cost", F.lit(0.0)).alias("cost"),
+                    F.array_distinct(F.filter(F.transform("moves", lambda m: m["order_id"]), lambda o: o.isNotNull())).alias("orders")))
+    return (held.select(F.try_divide("cost", F.size("orders")).alias("share"), F.explode("orders").alias("order_id"))
+            .groupBy("order_id").agg(F.sum("share").alias("carrier_cost")))
+
+
+def order_profitability(orders: DataFrame, shipments: DataFrame, waterfall: DataFrame) -> DataFrame:
+    """Margin of every firm external order: revenue less refunds, product cost and its share of carrier cost.
+
+    Products are costed for the order's company, else for the first company
+    that has a cost.  ``uncosted_qty`` is what no cost is known for, lines without a code
+    included, so a good margin can be told from a missing cost.  An order
+    without lines or shipments stays, with 0.
+    """
+    firm = orders.filter(is_firm() & is_external())
+    amount = lambda l: F.coalesce(l["untaxed_amount_cpny_ccy_cache"], F.lit(0.0))
+    signed = lambda l: F.when(l["line_type"] == "sale", amount(l)).when(l["line_type"] == "refund", -F.abs(amount(l))).otherwise(0.0)
+    revenue = F.coalesce(F.aggregate("lines", F.lit(0.0), lambda total, l: total + signed(l)), F.lit(0.0))
+    header = firm.select("order_id", "company_id", "order_date", "channel_name", revenue.alias("revenue"))
+    unit_cost = F.coalesce(F.try_element_at("by_company", F.col("company_id")), "any_company")
+    quantity = F.coalesce("quantity", F.lit(0.0))
+    costs = (order_lines(firm, ["order_id", "company_id"])
+             .filter((F.col("line_type") == "sale") & ~F.coalesce(starts_with_ship(F.col("product_code")), F.lit(False)))
+             .select("order_id", "company_id", "product_code", quantity.alias("quantity"))
+             .join(unit_costs(waterfall), "product_code", "left").withColumn("unit_cost", unit_cost)
+             .groupBy("order_id").agg(F.sum(F.col("quantity") * F.col("unit_cost")).alias("product_cost"),
+                                      F.sum(F.when(F.col("unit_cost").isNull(), F.col("quantity"))).alias("uncosted_qty")))
+    rows = header.join(costs, "order_id", "left").join(carrier_cost_shares(shipments), "order_id", "left")
+    filled = rows.fillna(0.0, ["product_cost", "uncosted_qty", "carrier_cost"])
+    return filled.select("order_id", "company_id", "order_date", "channel_name", "revenue", "product_cost", "uncosted_qty", "carrier_cost",
+                         (F.col("revenue") - F.col("product_cost") - F.col("carrier_cost")).alias("margin"))

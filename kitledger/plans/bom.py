@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kitledger.functions.uom import uom_case_sql
 from kitledger.operators import bom as ops
+from kitledger.operators import bom_graph
 from kitledger.operators.inventory import current_stock
 from kitledger.operators.orders import CURRENT_ORDERS_SQL, current_orders
 from kitledger.sources.store import TableStore, refresh_if_stale, source_state
@@ -93,6 +94,25 @@ def bom_where_used(spark: SparkSession, base: str) -> DataFrame:
     return ops.bom_where_used(t.products, exploded(spark, base))
 
 
+def bom_cycles(boms: DataFrame) -> DataFrame:
+    """Products made from themselves according to a BOM table, with the BOMs to correct."""
+    return bom_graph.bom_cycles(ops.bom_edges(boms))
+
+
+def refresh_changed_boms(store: TableStore, boms: DataFrame, products: DataFrame, as_of="2024-06-30") -> DataFrame:
+    """Bring the stored explosion up to date with ``boms``, exploding only the top BOMs that edits reach.
+
+    The explosion is stored with the edges it was made from, and both are
+    published together.  Without a stored explosion everything is exploded.
+    """
+    edges = ops.bom_edges(boms)
+    stored, before = store.read("exploded_bom"), store.read("exploded_bom_edges")
+    rows = (ops.explode_bom(edges, products, as_of=as_of) if stored is None or before is None
+            else bom_graph.refreshed_explosion(stored, before, edges, products, as_of))
+    store.publish({"exploded_bom": rows, "exploded_bom_edges": edges}, stamp=str(as_of))
+    return store.read("exploded_bom")
+
+
 # --- reference SQL -----------------------------------------------------------
 
 BOM_EDGES_CTE = """

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kitledger.functions.uom import uom_case_sql
 from kitledger.operators import bom as bom_ops
 from kitledger.operators import costing as ops
+from kitledger.operators.orders import CURRENT_ORDERS_SQL, current_orders
 from kitledger.plans.bom import exploded
 from kitledger.sources.store import TableStore
 from kitledger.sources.tables import Tables
@@ -70,6 +71,12 @@ def income_statement(spark: SparkSession, base: str) -> DataFrame:
     return ops.income_statement(Tables(spark, base).journal_entries, monthly_cogs(spark, base))
 
 
+def order_profitability(spark: SparkSession, base: str) -> DataFrame:
+    """Margin of every firm external order after product cost and its share of carrier cost."""
+    t = Tables(spark, base)
+    return ops.order_profitability(current_orders(t.sales_orders), t.shipments, product_cost_waterfall(spark, base))
+
+
 def product_vitals(spark: SparkSession, base: str) -> DataFrame:
     """Zero-one product flags and BOM where-used counts per active SKU."""
     return bom_ops.product_vitals(Tables(spark, base).products, exploded(spark, base))
@@ -122,3 +129,37 @@ SELECT bom_id, output,
   1 - count(CASE WHEN cost IS NULL OR cost = 0 THEN 1 END) / count(*) AS integrity
 FROM r GROUP BY bom_id, output
 """
+
+# Reads the cost waterfall as a table of its own.
+ORDER_PROFITABILITY_SQL = f"""
+WITH {CURRENT_ORDERS_SQL},
+firm AS (SELECT * FROM current_orders WHERE state IN ('processing', 'done') AND channel_name NOT LIKE '%Intercompany Transfer'),
+line AS (SELECT order_id, company_id, unnest(lines) AS l FROM firm),
+revenue AS (
+  SELECT order_id, sum(CASE l.line_type WHEN 'sale' THEN coalesce(l.untaxed_amount_cpny_ccy_cache, 0)
+                       WHEN 'refund' THEN -abs(coalesce(l.untaxed_amount_cpny_ccy_cache, 0)) ELSE 0 END) AS revenue
+  FROM line GROUP BY order_id
+),
+cost AS (
+  SELECT company_id, product_code, unit_cost FROM product_cost_waterfall
+  QUALIFY row_number() OVER (PARTITION BY company_id, product_code ORDER BY sequence NULLS FIRST, bom_id NULLS FIRST) = 1
+),
+first_cost AS (SELECT * FROM cost QUALIFY row_number() OVER (PARTITION BY product_code ORDER BY company_id) = 1),
+product AS (
+  SELECT order_id, sum(coalesce(l.quantity, 0) * coalesce(c.unit_cost, f.unit_cost)) AS product_cost,
+    sum(CASE WHEN coalesce(c.unit_cost, f.unit_cost) IS NULL THEN l.quantity END) AS uncosted_qty
+  FROM line LEFT JOIN cost c ON c.company_id = line.company_id AND c.product_code = l.product_code
+  LEFT JOIN first_cost f ON f.product_code = l.product_code
+  WHERE l.line_type = 'sale' AND coalesce(lower(trim(l.product_code)), '') NOT LIKE 'ship%' GROUP BY order_id
+),
+held AS (SELECT DISTINCT number, coalesce(shipment_cost, 0) AS cost, m.order_id
+         FROM (SELECT *, unnest(moves) AS m FROM shipments WHERE state = 'done') WHERE m.order_id IS NOT NULL),
+carrier AS (
+  SELECT order_id, sum(share) AS carrier_cost
+  FROM (SELECT order_id, cost / count(*) OVER (PARTITION BY number) AS share FROM held) GROUP BY order_id
+)
+SELECT order_id, company_id, order_date, channel_name, coalesce(revenue, 0) AS revenue, coalesce(product_cost, 0) AS product_cost,
+  coalesce(uncosted_qty, 0) AS uncosted_qty, coalesce(carrier_cost, 0) AS carrier_cost,
+  coalesce(revenue, 0) - coalesce(product_cost, 0) - coalesce(carrier_cost, 0) AS margin
+FROM firm LEFT JOIN revenue USING (order_id) LEFT JOIN product USING (order_id) LEFT JOIN carrier USING (order_id)
+"""

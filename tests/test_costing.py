@@ -125,6 +125,32 @@ def test_category_mapping_keeps_and_extends_the_given_one(spark, sf, tmp_path):
     assert [r.category_name for r in missing.collect()] == [None]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_order_profitability_equals_sql(spark, sf, odd, duck, duck_odd, matches_sql, folder):
+    base, con = (odd, duck_odd) if folder == "odd" else (sf, duck)
+    con.register("product_cost_waterfall", plans.product_cost_waterfall(spark, base).toPandas())
+    matches_sql(plans.order_profitability(spark, base), con, plans.ORDER_PROFITABILITY_SQL)
+
+
+def test_order_profitability_worked_example(spark):
+    day = dt.date(2024, 1, 1)
+    line = "struct<line_type:string, product_code:string, quantity:double, untaxed_amount_cpny_ccy_cache:double>"
+    orders = spark.createDataFrame(
+        [(1, 2, day, "Web", "done", [("sale", "A", 2.0, 30.0), ("sale", "B", 1.0, None), ("sale", " Ship", 1.0, 5.0), ("refund", "A", 1.0, -10.0),
+                                     ("sale", None, 3.0, 1.0), ("comment", "A", 9.0, 9.0), ("sale", "A", -1.0, 0.0)]),
+         (2, 9, day, "Web", "processing", [("sale", "A", 1.0, 8.0)]), (3, 1, day, "Web", "done", []), (4, 1, day, None, "done", []),
+         (5, 1, day, "Web", "draft", [])],
+        f"order_id long, company_id long, order_date date, channel_name string, state string, lines array<{line}>")
+    waterfall = spark.createDataFrame([(2, "A", 4, 20, 9.0), (2, "A", 5, 10, 3.0), (2, "A", 6, 10, 8.0), (1, "A", None, 10, 2.0)],
+                                      "company_id long, product_code string, bom_id long, sequence long, unit_cost double")
+    shipments = spark.createDataFrame([("done", 10.0, [(1,), (1,), (2,), (77,), (None,)]), ("done", 1.0, [(1,)]), ("done", None, [(1,)]),
+                                       ("done", 5.0, [(None,)]), ("draft", 50.0, [(1,)])],
+                                      "state string, shipment_cost double, moves array<struct<order_id:long>>")
+    got = {r.order_id: tuple(r)[4:] for r in ops.order_profitability(orders, shipments, waterfall).collect()}
+    third = 10.0 / 3
+    assert got == {1: (26.0, 3.0, 4.0, third + 1, 26.0 - 3.0 - (third + 1)), 2: (8.0, 2.0, 0.0, third, 8.0 - 2.0 - third), 3: (0.0,) * 5}
+
+
 def test_product_vitals_flags(spark, sf):
     rows = plans.product_vitals(spark, sf).collect()
     active = plans.Tables(spark, sf).products.filter("active").count()
