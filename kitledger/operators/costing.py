@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.functions.company import COMPANY_NAMES, company_label
+from kitledger.functions.dates import lit_date
 from kitledger.functions.uom import convert_uom
 from kitledger.operators.orders import is_external, is_firm, order_lines, starts_with_ship
 
@@ -295,3 +296,29 @@ def order_profitability(orders: DataFrame, shipments: DataFrame, waterfall: Data
     filled = rows.fillna(0.0, ["product_cost", "uncosted_qty", "carrier_cost"])
     return filled.select("order_id", "company_id", "order_date", "channel_name", "revenue", "product_cost", "uncosted_qty", "carrier_cost",
                          (F.col("revenue") - F.col("product_cost") - F.col("carrier_cost")).alias("margin"))
+
+
+def inventory_valuation(snapshots: DataFrame, owners: DataFrame, waterfall: DataFrame, rollup: DataFrame, products: DataFrame,
+                        demand: DataFrame, as_of="2024-06-30", idle_days: int = 180) -> DataFrame:
+    """Value of the stock of each product and warehouse on the last recorded day up to ``as_of``.
+
+    A product is costed for the company that owns it; one that nobody owns
+    has at most a BOM cost.  Stock without a known cost has no value rather than
+    0.  ``is_idle`` marks products that were neither sold nor used in a kit in the last ``idle_days`` days.
+    """
+    day = snapshots.filter(F.col("date_recorded") <= lit_date(as_of)).agg(F.max("date_recorded")).scalar()
+    stock = (snapshots.filter(F.col("date_recorded") == day).groupBy(F.col("product").alias("product_code"), "warehouse_code")
+             .agg(F.max("qty_on_hand").alias("on_hand")))
+    made = (products.select(F.col("code").alias("product_code"), F.explode("boms").alias("b"))
+            .select("product_code", F.col("b.bom_id").alias("bom_id"), F.coalesce("b.sequence", F.lit(10)).alias("sequence"))
+            .join(rollup.filter("round(cost, 2) > 0"), "bom_id")
+            .groupBy("product_code").agg(F.min_by(F.round("cost", 2), F.struct("sequence", "bom_id")).alias("made_cost")))
+    used = (demand.filter(F.col("day") <= lit_date(as_of)).groupBy("product_code").agg(F.max("day").alias("last_used")))
+    owner = F.col("owner_company_id")
+    cost = F.when(owner.isNull(), F.col("made_cost")).otherwise(F.try_element_at("by_company", owner))
+    rows = (stock.join(owners.select("product_code", "owner_company_id"), "product_code", "left")
+            .join(unit_costs(waterfall), "product_code", "left").join(made, "product_code", "left").join(used, "product_code", "left")
+            .withColumn("unit_cost", cost))
+    idle = F.coalesce(F.col("last_used") < F.date_sub(lit_date(as_of), idle_days), F.lit(True))
+    return rows.select(F.col("product_code").alias("product"), "warehouse_code", "on_hand", "unit_cost",
+                       (F.col("on_hand") * F.col("unit_cost")).alias("value"), "last_used", idle.alias("is_idle"))

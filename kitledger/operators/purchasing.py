@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kitledger.functions.dates import lit_date
 from kitledger.functions.uom import convert_uom
 
 
@@ -54,3 +55,30 @@ def three_way_match(po_lines: DataFrame, receipts: DataFrame, invoices: DataFram
               .otherwise("matched"))
     return rows.select("number", "line_id", "company_id", "supplier_name", "product_code", "quantity", "unit_price",
                        "received_qty", "invoiced_qty", "invoiced_amount", "invoice_price", status.alias("status"))
+
+
+def on_order(po_lines: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
+    """What confirmed purchase lines still lack, per product in its default unit; a line that got too much lacks nothing."""
+    units = products.select(F.col("code").alias("product_code"), "default_uom_name")
+    lacking = F.greatest(F.col("quantity") - F.col("received_qty"), F.lit(0.0))
+    return (with_received(po_lines.filter(F.col("state").isin("confirmed", "processing")), receipts)
+            .join(units, "product_code", "left")
+            .groupBy("product_code")
+            .agg(F.sum(convert_uom(lacking, F.col("uom_name"), F.col("default_uom_name"))).alias("on_order")))
+
+
+def replenishment_proposal(safety: DataFrame, ordered: DataFrame, as_of="2024-06-30", cover_days: int = 30) -> DataFrame:
+    """What to order or make now: every product whose stock, with what is on order, is below its reorder point.
+
+    ``safety`` is the safety stock report and ``ordered`` the output of
+    ``on_order``.  The quantity brings a product back to its reorder point
+    and covers ``cover_days`` days of sales, in whole units.  Made products have no supplier.
+    """
+    rows = (safety.join(ordered, "product_code", "left").withColumn("on_order", F.coalesce("on_order", F.lit(0.0)))
+            .withColumn("position", F.col("qty_available") + F.col("on_order")).filter(F.col("position") < F.col("reorder_point_mod")))
+    made = F.col("sourcing") == "made"
+    wanted = F.col("reorder_point_mod") + cover_days * F.col("nda") - F.col("position")
+    return rows.select("product_code", F.when(made, "make").otherwise("buy").alias("action"), F.when(~made, F.col("supplier")).alias("supplier"),
+                       F.col("qty_available").alias("available"), "on_order", F.col("reorder_point_mod").alias("reorder_point"),
+                       F.ceil(F.round(wanted, 3)).cast("double").alias("order_qty"),
+                       F.date_add(lit_date(as_of), F.ceil("lead_mean").cast("int")).alias("arrival_date"))

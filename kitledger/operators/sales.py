@@ -139,6 +139,15 @@ def booked_revenue_comparison(invoices: DataFrame, as_of="2024-06-30", n: int =
             .select("company_id", "period", "day", "revenue"))
 
 
+def customer_lines(orders: DataFrame, header: list[str], since="2022-01-01", marketplace_customer: int = 1) -> DataFrame:
+    """Product lines that known customers bought: valid external orders without the marketplace account."""
+    kept = orders.filter(is_valid() & is_external() & (F.col("order_date") >= lit_date(since))
+                         & (F.col("customer_id") != marketplace_customer))
+    return (order_lines(kept, header)
+            .filter((F.col("line_type") == "sale") & (F.col("quantity") > 0)
+                    & ~starts_with_ship(F.col("product_code"))))
+
+
 def customer_nth_order(orders: DataFrame, since="2022-01-01", marketplace_customer: int = 1) -> DataFrame:
     """Number each customer's orders by confirmation time and tag each line.
 
@@ -147,11 +156,7 @@ def customer_nth_order(orders: DataFrame, since="2022-01-01", marketplace_custom
     tasks; the customer's total comes from the same per-day counts.
     """
     header = ["customer_id", "order_id", "order_number", "confirmation_time"]
-    kept = orders.filter(is_valid() & is_external() & (F.col("order_date") >= lit_date(since))
-                         & (F.col("customer_id") != marketplace_customer))
-    lines = (order_lines(kept, header)
-             .filter((F.col("line_type") == "sale") & (F.col("quantity") > 0)
-                     & ~starts_with_ship(F.col("product_code")))
+    lines = (customer_lines(orders, header, since, marketplace_customer)
              .select(*header, "product_code", "quantity", "amount"))
     # The order key ends with the order id, so ranks have no ties and equal
     # row numbers; they are computed per confirmation day to split customers

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kitledger.functions.uom import uom_case_sql
 from kitledger.operators import bom as bom_ops
 from kitledger.operators import costing as ops
+from kitledger.operators.inventory import product_owner_company
 from kitledger.operators.orders import CURRENT_ORDERS_SQL, current_orders
-from kitledger.plans.bom import exploded
+from kitledger.plans.bom import component_demand, exploded
 from kitledger.sources.store import TableStore
 from kitledger.sources.tables import Tables
 
@@ -77,6 +78,14 @@ def order_profitability(spark: SparkSession, base: str) -> DataFrame:
     return ops.order_profitability(current_orders(t.sales_orders), t.shipments, product_cost_waterfall(spark, base))
 
 
+def inventory_valuation(spark: SparkSession, base: str) -> DataFrame:
+    """Value of the stock of each product and warehouse at the end of June 2024, with idle stock marked."""
+    t = Tables(spark, base)
+    return ops.inventory_valuation(t.inventory_snapshots, product_owner_company(t.shipments, t.supplier_receipts),
+                                   product_cost_waterfall(spark, base), ops.bom_cost_rollup(t.production_boms, t.products), t.products,
+                                   component_demand(spark, base))
+
+
 def product_vitals(spark: SparkSession, base: str) -> DataFrame:
     """Zero-one product flags and BOM where-used counts per active SKU."""
     return bom_ops.product_vitals(Tables(spark, base).products, exploded(spark, base))

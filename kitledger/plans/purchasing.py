@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kitledger.functions.uom import uom_case_sql
 from kitledger.operators import purchasing as ops
 from kitledger.operators.inventory import blend_purchase_history
-from kitledger.plans.inventory import BLEND_CTE
+from kitledger.plans.inventory import AS_OF, BLEND_CTE, replace_day, safety_stock_report
+from kitledger.sources.store import TableStore
 from kitledger.sources.tables import Tables
 
 
@@ -17,6 +18,15 @@ def purchase_three_way_match(spark: SparkSession, base: str) -> DataFrame:
     return ops.three_way_match(blend_purchase_history(t.purchase_orders), t.supplier_receipts, t.account_invoices)
 
 
+def replenishment_proposal(spark: SparkSession, base: str, store: TableStore | None = None, as_of=AS_OF) -> DataFrame:
+    """The day's work list for buyers and production, stored under its date; a rerun replaces that day's list."""
+    t = Tables(spark, base)
+    ordered = ops.on_order(blend_purchase_history(t.purchase_orders), t.supplier_receipts, t.products)
+    rows = ops.replenishment_proposal(safety_stock_report(spark, base), ordered, as_of)
+    stored = replace_day(store or TableStore.default(spark, base), "replenishment_proposal", rows, "proposed_on", as_of)
+    return stored.select(*rows.columns)
+
+
 RECEIVED_CTE = f"""
 received AS (
   SELECT b.line_id, b.uom_name, sum({uom_case_sql('m.quantity', 'm.uom_name', 'b.uom_name')}) AS received_qty

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kitledger.operators import costing as ops
+from kitledger.operators.inventory import current_stock
 from kitledger.plans import costing as plans
 from kitledger.sources.store import TableStore
 
@@ -151,6 +152,29 @@ def test_order_profitability_worked_example(spark):
     assert got == {1: (26.0, 3.0, 4.0, third + 1, 26.0 - 3.0 - (third + 1)), 2: (8.0, 2.0, 0.0, third, 8.0 - 2.0 - third), 3: (0.0,) * 5}
 
 
+def test_valuation_worked_example(spark):
+    day = lambda text: dt.date.fromisoformat(text)
+    snapshots = spark.createDataFrame(
+        [(day("2024-06-29"), "A", "HQ", 5.0), (day("2024-06-29"), "A", "HQ", 6.0), (day("2024-06-29"), "A", "W3P", -2.0), (day("2024-06-28"), "A", "EST", 9.0),
+         (day("2024-07-01"), "A", "HQ", 9.0), (day("2024-06-29"), "B", "HQ", 3.0), (day("2024-06-29"), "C", "HQ", 3.0), (day("2024-06-29"), "D", "HQ", 1.0)],
+        "date_recorded date, product string, warehouse_code string, qty_on_hand double")
+    owners = spark.createDataFrame([("A", 2), ("D", 3)], "product_code string, owner_company_id long")
+    waterfall = spark.createDataFrame([(2, "A", 4, 20, 9.0), (2, "A", 5, 10, 3.0), (1, "A", 5, 10, 1.0), (1, "B", None, 10, 7.0), (1, "D", None, 10, 7.0)],
+                                      "company_id long, product_code string, bom_id long, sequence long, unit_cost double")
+    rollup = spark.createDataFrame([(7, 0.0), (8, 4.0), (9, 5.0)], "bom_id long, cost double")
+    products = spark.createDataFrame([("B", [(7, 10), (9, 30), (8, 20)]), ("C", [])], "code string, boms array<struct<bom_id:long, sequence:long>>")
+    demand = spark.createDataFrame([("A", day("2024-01-02")), ("A", day("2024-07-01")), ("B", day("2024-01-01"))], "product_code string, day date")
+    got = sorted(map(tuple, ops.inventory_valuation(snapshots, owners, waterfall, rollup, products, demand).collect()))
+    assert got == [("A", "HQ", 6.0, 3.0, 18.0, day("2024-01-02"), False), ("A", "W3P", -2.0, 3.0, -6.0, day("2024-01-02"), False),
+                   ("B", "HQ", 3.0, 4.0, 12.0, day("2024-01-01"), True), ("C", "HQ", 3.0, None, None, None, True), ("D", "HQ", 1.0, None, None, None, True)]
+
+
+def test_valuation_covers_the_stock(spark, sf):
+    rows = plans.inventory_valuation(spark, sf)
+    assert rows.count() == current_stock(plans.Tables(spark, sf).inventory_snapshots).count() > 0
+    assert rows.filter("value is not null and is_idle = false").count() > 0
+
+
 def test_product_vitals_flags(spark, sf):
     rows = plans.product_vitals(spark, sf).collect()
     active = plans.Tables(spark, sf).products.filter("active").count()

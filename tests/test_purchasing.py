@@ -1,9 +1,12 @@
 """Purchasing reports against reference SQL and worked examples."""
 
+import datetime as dt
+
 import pytest
 
 from kitledger.operators import purchasing as ops
 from kitledger.plans import purchasing as plans
+from kitledger.sources.store import TableStore
 
 CASES = [(plans.purchase_three_way_match, plans.PURCHASE_THREE_WAY_MATCH_SQL)]
 
@@ -41,3 +44,30 @@ def test_every_status_of_a_purchase_line(spark):
         (8, "matched"), (8, "matched"), (11, "matched")]
     six = next(r for r in rows if r.line_id == 6)
     assert (six.received_qty, six.invoiced_qty, six.invoiced_amount, six.invoice_price) == (10.0, 10.0, 20.9, pytest.approx(2.09))
+
+
+def test_proposal_worked_example(spark):
+    line = lambda line_id, quantity, state="confirmed", unit="Pound", code="A": (line_id, code, quantity, unit, state)
+    lines = spark.createDataFrame([line(1, 10.0), line(2, 5.0, "processing"), line(3, 99.0, "done"), line(4, 16.0, unit="Ounce"), line(5, 1.0, code="X")],
+                                  "line_id long, product_code string, quantity double, uom_name string, state string")
+    receipts = spark.createDataFrame([([(1, 64.0, "Ounce", "done"), (2, 7.0, "Pound", "done")],)],
+                                     "moves array<struct<order_line_id:long, quantity:double, uom_name:string, state:string>>")
+    products = spark.createDataFrame([("A", "Pound")], "code string, default_uom_name string")
+    ordered = ops.on_order(lines, receipts, products)
+    assert sorted(map(tuple, ordered.collect())) == [("A", 7.0), ("X", 1.0)]
+    safety = spark.createDataFrame(
+        [("A", "purchased", "S", 3.0, 20.0, 0.5, 10.2), ("B", "made", "of an input", 3.0, 4.0, 0.1, 7.0), ("C", "purchased", None, 4.0, 4.0, 1.0, 7.0),
+         ("D", "purchased", None, 0.0, 1.0, 0.0, 1.0)],
+        "product_code string, sourcing string, supplier string, qty_available double, reorder_point_mod double, nda double, lead_mean double")
+
+    got = sorted(map(tuple, ops.replenishment_proposal(safety, ordered).collect()))
+    assert got == [("A", "buy", "S", 3.0, 7.0, 20.0, 25.0, dt.date(2024, 7, 11)), ("B", "make", None, 3.0, 0.0, 4.0, 4.0, dt.date(2024, 7, 7)),
+                   ("D", "buy", None, 0.0, 0.0, 1.0, 1.0, dt.date(2024, 7, 1))]
+
+
+def test_proposal_is_stored_once_a_day(spark, sf, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    first = sorted(map(repr, plans.replenishment_proposal(spark, sf, store).collect()))
+    plans.replenishment_proposal(spark, sf, store, "2024-07-01")
+    assert first == sorted(map(repr, plans.replenishment_proposal(spark, sf, store).collect())) != []
+    assert spark.read.parquet(f"{store.root}/replenishment_proposal").count() == 2 * len(first)
