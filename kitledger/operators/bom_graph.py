@@ -123,4 +123,4 @@ def refreshed_explosion(stored: DataFrame, old_edges: DataFrame, new_edges: Data
     if affected.isEmpty():
         return stored
     rebuilt = explode_bom(new_edges, products, as_of=as_of, tops=affected)
-    return stored.join(affected, "topBomID", "left_anti").unionByName(rebuilt)
+    return stored.join(affected, "topBomID", "left_anti").select(*stored.columns).unionByName(rebuilt)

@@ -126,7 +126,7 @@ def active_forecasts(headers: DataFrame, lines: DataFrame, start, end, today, no
 
 # --- per-SKU demand model ----------------------------------------------------
 
-FORECAST_SCHEMA = "product_code string, day date, forecast double"
+FORECAST_SCHEMA = "product_code string, day date, forecast double, low double, high double, model string"
 # Weight of "tomorrow is an average day" against what the history shows, in days of history.
 SHRINKAGE = 5.0
 
@@ -148,27 +148,67 @@ def _ar_forecast(y: np.ndarray, horizon: int, p: int = 7) -> np.ndarray:
     return mean + spread * np.array(recent[p:])
 
 
-def _fit_group(horizon: int, p: int):
+def _intermittent_forecast(y: np.ndarray, horizon: int, chance_weight: float = 0.02, size_weight: float = 0.1) -> np.ndarray:
+    """Forecast for products that sell on few days: how likely a sale is, times how large one is.
+
+    Both are exponentially weighted means, the size over days with sales
+    only, so a long time without sales lowers the forecast bit by bit.
+    """
+    def recent_mean(values: np.ndarray, weight: float) -> float:
+        weights = weight * (1 - weight) ** np.arange(len(values))[::-1]
+        return float(weights @ values + (1 - weights.sum()) * values.mean())
+
+    sold = y > 0
+    return np.full(horizon, recent_mean(sold.astype(float), chance_weight) * recent_mean(y[sold], size_weight) if sold.any() else 0.0)
+
+
+# Demand models by name; a history too short for a backtest takes the first.
+MODELS = {"autoregression": _ar_forecast, "intermittent": _intermittent_forecast}
+BACKTESTS = 3
+
+
+def _backtest(y: np.ndarray, horizon: int, model) -> list[np.ndarray]:
+    """Forecast errors of the last periods of ``horizon`` days, each forecast from the days before it alone."""
+    cuts = [len(y) - horizon * k for k in range(BACKTESTS, 0, -1)]
+    return [np.maximum(model(y[:cut], horizon), 0.0) - y[cut:cut + horizon] for cut in cuts if cut >= 2 * horizon]
+
+
+def _weekly_error(errors: list[np.ndarray]) -> float:
+    return sum(abs(part.sum()) for error in errors for part in np.array_split(error, max(1, len(error) // 7)))
+
+
+def _fit_group(horizon: int, models: tuple[str, ...]):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day")
-        last = pdf["day"].iloc[-1]
-        return pd.DataFrame({"product_code": pdf["product_code"].iloc[0],
-                             "day": [last + dt.timedelta(days=i + 1) for i in range(horizon)],
-                             "forecast": np.maximum(_ar_forecast(pdf["adjusted"].to_numpy(dtype=float), horizon, p), 0.0)})
+        last, y = pdf["day"].iloc[-1], pdf["adjusted"].to_numpy(dtype=float)
+        errors = {name: _backtest(y, horizon, MODELS[name]) for name in models}
+        chosen = min(models, key=lambda name: _weekly_error(errors[name]))
+        days = np.maximum(MODELS[chosen](y, horizon), 0.0)
+        # Nine in ten days lie within the range; errors are forecast less demand.  The range also spans what
+        # was usual in those days: where most sell nothing, the next day may as well.
+        past = np.concatenate(errors[chosen]) if errors[chosen] else y.mean() - y
+        usual = np.quantile(y[-len(past):], [0.05, 0.95])
+        low, high = np.minimum(days - np.quantile(past, 0.95), usual[0]), np.maximum(days - np.quantile(past, 0.05), usual[1])
+        return pd.DataFrame({"product_code": pdf["product_code"].iloc[0], "day": [last + dt.timedelta(days=i + 1) for i in range(horizon)],
+                             "forecast": days, "low": np.clip(low, 0.0, days), "high": np.maximum(high, days), "model": chosen})
     return fit
 
 
 def demand_forecast(series: DataFrame, holiday_dates: DataFrame, as_of="2024-06-30", horizon: int = 28,
-                    spike_sd: float = 3.0, p: int = 7) -> DataFrame:
+                    spike_sd: float = 3.0, models: tuple[str, ...] = tuple(MODELS)) -> DataFrame:
     """Per-SKU daily demand forecast with quarterly and holiday effects and clipped spikes.
 
     Spark fills the missing days of each SKU's history with 0, clips spikes
     above mean + ``spike_sd`` standard deviations, and estimates a quarterly
     factor per SKU and one holiday factor.  Each SKU's adjusted days, at most
-    one row per calendar day, then go to one ``applyInPandas`` group, which
-    fits an autoregression on all of them; the forecast is re-scaled by the factors of the future days.  This
-    approximates a seasonal ARIMA; it is not a numerical match for any
-    hosted model.
+    one row per calendar day, then go to one ``applyInPandas`` group.  There the
+    last three periods of ``horizon`` days are forecast from the days before
+    them by each of ``models``, and the one with the least weekly error
+    makes the forecast: an autoregression, or a model of rare sales for
+    products that sell nothing on most days.  ``low`` and ``high`` bound nine in
+    ten days according to those trials.  All are re-scaled by the factors of
+    the future days.  This approximates a seasonal ARIMA; it is not a
+    numerical match for any hosted model.
 
     The day grid is hash-partitioned by SKU once; per-SKU and per-quarter
     statistics are windows over that partitioning, and the scored grid is
@@ -215,9 +255,9 @@ def demand_forecast(series: DataFrame, holiday_dates: DataFrame, as_of="2024-06-
     quarter = scored.groupBy("product_code", "q").agg(F.first("qf").alias("qf"))
     adjusted = (scored.select("product_code", "day", (F.col("clean") / factor).alias("adjusted"))
                 .repartition(parts, "product_code"))
-    raw = adjusted.groupBy("product_code").applyInPandas(_fit_group(horizon, p), FORECAST_SCHEMA)
+    raw = adjusted.groupBy("product_code").applyInPandas(_fit_group(horizon, models), FORECAST_SCHEMA)
     future = (raw.withColumn("q", F.quarter("day")).join(quarter, ["product_code", "q"], "left")
               .join(F.broadcast(hol), "day", "left")
               .withColumn("holiday", F.coalesce(F.col("_hol"), F.lit(False)))
               .withColumn("qf", F.coalesce(F.col("qf"), F.lit(1.0))))
-    return future.select("product_code", "day", (F.col("forecast") * factor).alias("forecast"))
+    return future.select("product_code", "day", *[(F.col(c) * factor).alias(c) for c in ("forecast", "low", "high")], "model")

@@ -153,6 +153,29 @@ def test_backtest_beats_last_weeks_demand(spark, sf):
     assert sum(abs(a - f) for a, f, _ in totals.values()) < 0.95 * sum(abs(a - w) for a, _, w in totals.values())
 
 
+def test_choice_of_model_beats_one_model_on_held_out_weeks(spark, sf):
+    series, cut = plans.forecast_training_series(spark, sf).checkpoint(), dt.date(2024, 6, 2)
+    actual = {(r.product_code, r.day): r.sales for r in series.collect()}
+    errors = []
+    for models in (tuple(ops.MODELS), ("autoregression",)):
+        rows = ops.demand_forecast(series.filter(F.col("day") <= F.lit(cut)), plans.holidays(spark), cut, 28, models=models).collect()
+        weeks: dict[tuple, float] = {}
+        for r in rows:
+            week = (r.product_code, (r.day - cut).days // 7)
+            weeks[week] = weeks.get(week, 0.0) + r.forecast - actual.get((r.product_code, r.day), 0.0)
+        errors.append(sum(map(abs, weeks.values())))
+        within = np.mean([r.low - 1e-9 <= actual.get((r.product_code, r.day), 0.0) <= r.high + 1e-9 for r in rows])
+        assert within > 0.85 and all(0 <= r.low <= r.forecast <= r.high for r in rows)
+    assert errors[0] < errors[1]
+
+
+def test_intermittent_forecast_is_chance_times_size():
+    every_fourth = np.tile([0.0, 0.0, 0.0, 8.0], 100)
+    assert np.allclose(ops._intermittent_forecast(every_fourth, 5), 2.0, atol=0.1)
+    fading = ops._intermittent_forecast(np.concatenate([every_fourth, np.zeros(100)]), 1)[0]
+    assert 0 < fading < 0.5 and ops._intermittent_forecast(np.zeros(9), 2).tolist() == [0.0, 0.0]
+
+
 def test_forecast_uses_old_and_short_histories():
     early, late = np.tile([0.0, 0, 0, 0, 0, 0, 9], 40), np.full(90, 2.0)
     assert not np.allclose(ops._ar_forecast(np.concatenate([early, late]), 7), ops._ar_forecast(late, 7))
