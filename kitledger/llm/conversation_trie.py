@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kitledger.llm.tables import keep
+from kitledger.llm.tables import join_counted, keep
 from kitledger.operators.orders import running_number
 from kitledger.sources.tables import read_table
 
@@ -32,8 +32,6 @@ PRIME = (1 << 31) - 1
 LANES = range(4)  # products to four random bases: 124 bits
 # A conversation is worked on in blocks of so many turns, so a very long one is spread over tasks.
 BLOCK = 1024
-# Parents with more children than this are joined by broadcast: there is at most one for so many nodes.
-MANY_CHILDREN = 100_000
 # Ids of a node are hashed in pieces of so many neighbouring ids.
 PIECE = 8192
 NODE = ["depth", "node_a", "node_b"]
@@ -150,14 +148,10 @@ def rebuilt_prefixes(products: DataFrame, base: Column, head: Column, bases: lis
 
 
 def _with_parents(nodes: DataFrame) -> DataFrame:
-    """Add the id of each node's parent, without sending all children of one parent to one task."""
+    """Add the smallest member of each node's parent."""
     parents = nodes.filter("n_children > 0").select((F.col("depth") + 1).alias("depth"), F.col("node_a").alias("parent_a"), F.col("node_b").alias("parent_b"),
-                                                    F.col("conv_id").alias("parent_conv_id"), "n_children")
-    key = ["depth", "parent_a", "parent_b"]
-    many = F.col("n_children") > MANY_CHILDREN
-    children = nodes.filter("depth > 0")
-    found = children.join(F.broadcast(parents.filter(many).drop("n_children")), key).unionByName(
-        children.join(parents.filter(~many).drop("n_children"), key))
+                                                    F.col("conv_id").alias("parent_conv_id"), F.col("n_children").alias("siblings"))
+    found = join_counted(nodes.filter("depth > 0"), parents, ["depth", "parent_a", "parent_b"], "siblings").drop("siblings")
     return found.unionByName(nodes.filter("depth = 0").withColumn("parent_conv_id", F.lit(None).cast("long")))
 
 
