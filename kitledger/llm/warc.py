@@ -31,6 +31,8 @@ from kitledger.sources.tables import read_table
 
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 8 << 20
+TASK_RANGES = 32  # ranges that a task reads once every core has some
+MOST_TASKS = 20_000
 ARCHIVE_BYTES = 1 << 30
 READ_BYTES = 1 << 20
 ID_PREFIX = "urn:page:"
@@ -128,24 +130,35 @@ def _fields(head: bytes) -> dict[str, str]:
     return found
 
 
+def _length(fields: dict[str, str]) -> int | None:
+    """The stated length; None if it is no number."""
+    stated = fields.get("content-length", "0")
+    return int(stated) if stated.isascii() and stated.isdigit() else None
+
+
 def parse_record(data: bytes, with_payload: bool) -> dict | None:
-    """The fields of an inflated record, or None if it is not a whole WARC record."""
+    """The fields of an inflated record, or None if it is not a WARC record.
+
+    A record whose length is no number is not ``intact`` and has no payload,
+    digest or payload length, so damaged records can be counted.
+    """
     head, gap, rest = data.partition(b"\r\n\r\n")
     if not head.startswith(b"WARC/") or not gap:
         return None
     fields = _fields(head)
-    block = rest[:int(fields.get("content-length", 0))]
+    size = _length(fields)
+    block = rest[:size or 0]
     http, _, payload = block.partition(b"\r\n\r\n") if "application/http" in fields.get("content-type", "") else (b"", b"", block)
     kind = fields.get("warc-type")
     stated = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
     actual = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     revisit = kind == "revisit"
-    length = int(_fields(http).get("content-length", 0)) if revisit else len(payload)
+    length = _length(_fields(http)) if revisit else len(payload)
     strip = lambda value: None if value is None else value.strip("<>")
     return {"record_id": strip(fields.get("warc-record-id")), "record_type": kind, "target_uri": fields.get("warc-target-uri"),
-            "payload_digest": stated if revisit else actual, "payload_bytes": length,
-            "refers_to": strip(fields.get("warc-refers-to")), "intact": revisit or stated in (None, actual),
-            "payload": payload if with_payload and not revisit else None}
+            "payload_digest": stated if revisit or size is None else actual, "payload_bytes": None if size is None else length,
+            "refers_to": strip(fields.get("warc-refers-to")), "intact": size is not None and (revisit or stated in (None, actual)),
+            "payload": payload if with_payload and not revisit and size is not None else None}
 
 
 def range_members(file, start: int, end: int) -> Iterator[tuple[int, bytes]]:
@@ -205,12 +218,15 @@ def read_warc(archives: DataFrame, with_payload: bool = True, range_bytes: int =
     """Every record of ``archives`` (path, length), read in ranges of ``range_bytes``.
 
     ``intact`` is false where a payload does not have the digest its header
-    states.  Bytes that belong to no record are passed over.
+    states, or where its length is no number.  Bytes that belong to no record
+    are passed over.  A task reads many ranges of a large collection.
     """
     ranges = archives.where("length > 0").select(
         "path", "length", F.explode(F.expr(f"sequence(0L, length - 1, {int(range_bytes)}L)")).alias("start"))
     ranges = keep(ranges.select("path", "start", F.least(F.col("start") + range_bytes, F.col("length")).alias("end")), "ranges")
-    return ranges.repartition(max(1, ranges.count())).mapInArrow(_read(with_payload), RECORD_SCHEMA)
+    count, cores = ranges.count(), archives.sparkSession.sparkContext.defaultParallelism
+    tasks = min(count, max(4 * cores, count // TASK_RANGES), MOST_TASKS)
+    return ranges.repartition(max(1, tasks)).mapInArrow(_read(with_payload), RECORD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -50,3 +50,13 @@ def test_every_record_belongs_to_one_range():
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_warc(warc.write_warc(pages, scratch_path(spark, "warc-test-empty"))).collect() == []
+
+
+def test_damaged_length_is_counted_not_fatal():
+    whole = gzip.decompress(warc.record("urn:1", "u", b"page", None, "2024-01-01T00:00:00Z"))
+    # Made-up damage: the record's own length, which comes first, is no number.
+    head, _, rest = whole.partition(b"Content-Length: ")
+    damaged = head + b"Content-Length: 1x" + rest[rest.index(b"\r\n"):]
+    got = warc.parse_record(damaged, with_payload=True)
+    assert got["record_id"] == "urn:1" and not got["intact"] and got["payload"] is None and got["payload_bytes"] is None
+    assert warc.parse_record(whole, with_payload=True)["payload"] == b"page"
