@@ -30,6 +30,7 @@ class Rule(NamedTuple):
 RULES = (Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
          Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
 DEFAULT_VERDICT = "allow"
+STATE_WORDS = 1 << 20
 
 # Globs: "**" is any text, "*" any text without "/", "?" one character other than "/"; a backslash makes the next literal.
 ANY, WITHIN, ONE = "**", "*", "?"
@@ -80,19 +81,19 @@ class Automaton:
             ends.append(len(bits) - 1)
         self.words = max(1, -(-len(bits) // 64))
         self.ends = np.array(ends, np.int64)
-        self.start = self._mask(starts)
-        slash = ord("/")
-        self.reads = np.stack([self._mask([k for k, (kind, value) in enumerate(bits) if value == bytes([byte]) or
-                                           kind == ONE and byte != slash and byte & 0xC0 != 0x80]) for byte in range(256)])
+        byte, of = np.arange(256)[:, None], np.array([value[0] if value else -1 for _, value in bits])
+        one, loop = np.array([kind == ONE for kind, _ in bits]), np.array(loops)
+        continues, inside = byte & 0xC0 == 0x80, byte != ord("/")
+        self.start = self._masks(np.isin(np.arange(len(bits)), starts)[None])[0]
+        self.reads = self._masks((of == byte) | one & inside & ~continues)
         # "?" stands for a whole character: it also stays on the bytes that continue one.
-        self.stays = np.stack([self._mask([k for k, loop in enumerate(loops) if loop == ANY or loop == WITHIN and byte != slash
-                                           or bits[k][0] == ONE and byte & 0xC0 == 0x80]) for byte in range(256)])
+        self.stays = self._masks((loop == ANY) | (loop == WITHIN) & inside | one & continues)
 
-    def _mask(self, bits: list[int]) -> np.ndarray:
-        mask = np.zeros(self.words, np.uint64)
-        for bit in bits:
-            mask[bit // 64] |= np.uint64(1 << bit % 64)
-        return mask
+    def _masks(self, bits: np.ndarray) -> np.ndarray:
+        """Rows of booleans as rows of 64-bit words."""
+        whole = np.zeros((len(bits), self.words * 64), bool)
+        whole[:, :bits.shape[1]] = bits
+        return np.packbits(whole, axis=1, bitorder="little").view("<u8").astype(np.uint64)
 
     def first_match(self, texts: list[bytes]) -> np.ndarray:
         """Per text, the index of the first glob that fits all of it, or -1."""
@@ -132,8 +133,11 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, default: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hosts, paths = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            found = pa.array(automaton.first_match([f".{h}{p}".encode() for h, p in zip(hosts, paths, strict=True)])
-                             % len(names))
+            urls = [f".{h}{p}".encode() for h, p in zip(hosts, paths, strict=True)]
+            # So many urls at a time that their states take a fixed amount of memory, however many rules there are.
+            step = max(1, STATE_WORDS // automaton.words)
+            matches = [automaton.first_match(urls[at:at + step]) for at in range(0, len(urls), step)]
+            found = pa.array(np.concatenate([np.zeros(0, np.int64), *matches]) % len(names))
             yield pa.RecordBatch.from_arrays([*batch.columns, names.take(found), verdicts.take(found)],
                                              names=[id_column, "host", "path", "rule", "verdict"])
 
