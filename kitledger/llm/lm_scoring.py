@@ -1,10 +1,14 @@
 """Cross-entropy difference between two language models.
 
 A target model is counted on documents labelled good and a background model on
-all documents.  Both are models of byte 5-grams with the same smoothing, so a
-document's mean difference in loss per symbol tells how much more it resembles
-the target than the corpus at large.  Every 5-gram of the corpus has its own
-row in a table, so the models grow with the text they are made from.
+all documents.  Both are models of byte 5-grams over one vocabulary with the
+same smoothing, and the background's counts are scaled to the target's size,
+so a document's mean difference in loss per symbol tells how much more it
+resembles the target than the corpus at large.  The documents are halved, and
+each half is scored by models of the other one: no document meets its own
+counts, which would only tell that it belongs to the target.  Every 5-gram of
+the corpus has its own row in a table, so the models grow with the text they
+are made from.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitledger.llm.membership import rows_with_keys
@@ -24,6 +28,7 @@ from kitledger.llm.words import text_blocks
 from kitledger.sources.tables import read_table
 
 ORDER = 5
+MODELS = ["target_0", "target_1", "background_0", "background_1"]  # one of each half
 SYMBOLS = 256
 SMOOTHING = 50.0
 GROUP_BYTES = 1 << 24  # text that looks up its 5-grams together
@@ -45,15 +50,22 @@ def text_grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return grams
 
 
+def half(id_column: Column, text: Column) -> Column:
+    """The half, 0 or 1, that a document belongs to: by its id, or by its text without one."""
+    return F.pmod(F.xxhash64(F.coalesce(id_column.cast("string"), text)), F.lit(2)).cast("int")
+
+
 def with_groups(texts: DataFrame) -> DataFrame:
-    """Number neighbouring rows of (id, text) by groups of about ``GROUP_BYTES``."""
+    """Number rows of (id, text, half) by groups of about ``GROUP_BYTES``; a group's lowest bit is its half."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, seen = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            if batch.num_rows:
-                ends = seen + np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES)
-                seen = int(ends[-1])
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(task + ends // GROUP_BYTES)], names=["id", "text", "group"])
+        task, seen = TaskContext.get().partitionId() << 32, [0, 0]
+        for whole in batches:
+            for side in (0, 1):
+                batch = whole.filter(pc.equal(whole.column(2), side))
+                if batch.num_rows:
+                    ends = seen[side] + np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES)
+                    seen[side] = int(ends[-1])
+                    yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(task + ends // GROUP_BYTES * 2 + side)], names=["id", "text", "group"])
 
     return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, text string, group long")
 
@@ -92,13 +104,12 @@ def count_grams(texts: DataFrame) -> DataFrame:
 
 
 def gram_losses(counts: DataFrame) -> DataFrame:
-    """-log p(last symbol | earlier ones) in both models for every row of (gram, target, background).
+    """-log p(last symbol | earlier ones) in every model for each row of (gram, *MODELS).
 
     Shorter contexts smooth longer ones, down to equally likely symbols, so a
     5-gram that the target lacks gets what its shorter ends are worth there.
     """
-    models = ["target", "background"]
-    shorter = None
+    models, shorter = MODELS, None
     for length in range(1, ORDER + 1):
         grams = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1)).alias("gram")).agg(
             *[F.sum(m).alias(m) for m in models]) if length < ORDER else counts
@@ -117,24 +128,29 @@ def gram_losses(counts: DataFrame) -> DataFrame:
 def score_by_models(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, symbols, target_loss, background_loss and score.
 
-    ``target`` holds the ids whose texts make the target model; all texts make
-    the background model.  ``score`` is background minus target loss per
+    ``target`` holds the ids whose texts make the target models; all texts make
+    the background models.  A document is scored by models of the other half
+    of the documents (``half``).  ``score`` is background minus target loss per
     symbol (UTF-8 byte): higher is more like the target.  Null and empty texts
     have no symbols and null losses and score.  Repeated rows each get a row
     and count each time; target ids count once, and ids without a document not
-    at all.  Without any target text both models are smoothed from nothing or
-    the corpus alone.
+    at all.  A half without target text, or without any, gives a model in which all symbols
+    are equally likely.
     """
-    texts = keep(with_groups(docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))), "texts")
-    wanted = target.select(F.col(id_column).alias("id")).where("id is not null").distinct()
-    chosen = rows_with_keys(texts.select("id", "text"), wanted, "id").join(wanted.hint("merge"), "id", "left_semi")
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    texts = keep(with_groups(rows.withColumn("half", half(F.col("id"), F.col("text")))), "texts")
+    wanted = keep(target.select(F.col(id_column).alias("id")).where("id is not null").distinct(), "target")
+    chosen = rows_with_keys(texts, wanted, "id").join(wanted.hint("merge"), "id", "left_semi")
     found = keep(count_grams(texts), "grams")
-    like = count_grams(chosen.select(F.lit(0).cast("long").alias("group"), "text"))
-    none = F.lit(0).cast("long")
-    counts = keep(found.select("gram", none.alias("target"), F.col("n").alias("background"))
-                  .unionByName(like.select("gram", F.col("n").alias("target"), none.alias("background")))
-                  .groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "counts")
-    losses = found.select("group", "gram").join(gram_losses(counts), "gram")
+    like = count_grams(chosen.select((F.col("group") % 2).alias("group"), "text"))
+    split = lambda part, name: part.select("gram", *[F.when(F.col("group") % 2 == side, F.col("n")).otherwise(0).alias(f"{name}_{side}") for side in (0, 1)])
+    counts = keep(split(found, "background").unionByName(split(like, "target"), allowMissingColumns=True)
+                  .groupBy("gram").agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS]), "counts")
+    sizes = counts.agg(*[F.sum(m).alias(m) for m in MODELS]).first()
+    scale = {f"background_{side}": (sizes[f"target_{side}"] or 0) / max(sizes[f"background_{side}"] or 0, 1) or 1.0 for side in (0, 1)}
+    matched = counts.select("gram", *[F.col(m) * scale.get(m, 1.0) for m in MODELS]).toDF("gram", *MODELS)
+    other = lambda name: F.when(F.col("group") % 2 == 0, F.col(f"{name}_1")).otherwise(F.col(f"{name}_0")).alias(name)
+    losses = found.select("group", "gram").join(gram_losses(matched), "gram").select("group", "gram", other("target"), other("background"))
 
     def run(rows: pa.Table, known: pa.Table) -> pa.Table:
         grams = known["gram"].to_numpy()
@@ -158,7 +174,9 @@ def score_by_models(docs: DataFrame, target: DataFrame, id_column: str = "doc_id
             names=[id_column, "symbols", "target_loss", "background_loss", "score"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return texts.groupBy("group").cogroup(losses.groupBy("group")).applyInArrow(
+    # One task per group or few: what a task holds does not grow with the corpus.
+    tasks = max(texts.select("group").distinct().count(), 1)
+    return texts.repartition(tasks, "group").groupBy("group").cogroup(losses.repartition(tasks, "group").groupBy("group")).applyInArrow(
         run, f"`{id_column}` {kind}, symbols long, target_loss double, background_loss double, score double")
 
 
