@@ -32,9 +32,10 @@ BINS = 128
 BAND_ROWS = 4
 BANDS = BINS // BAND_ROWS
 BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
-# A pair whose signatures agree in fewer bins than this share is no candidate in the
-# complete search: at a similarity of 0.75 the share has a deviation below 0.04.
+# A pair whose signatures agree in fewer bins than this share is no candidate: at a similarity of 0.75 the
+# share has a deviation below 0.04 in large sets.  Pairs of smaller sets than ``SURE`` are always compared in full.
 AGREEMENT = 0.55
+SURE = 400
 BLOCK = 256
 
 SIGNATURE_SCHEMA = "id long, n_shingles long, print binary, signature binary, bands array<long>"
@@ -128,6 +129,28 @@ def _confirm(shingle_words: int, percent: int):
     return run
 
 
+def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs (a, b, sure, mark_a, mark_b) that are to be compared in full."""
+    for batch in batches:
+        if batch.num_rows:
+            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, BINS) for k in (3, 4))
+            yield batch.select([0, 1]).filter(pa.array(((a == b).mean(axis=1) >= AGREEMENT) | batch.column(2).to_numpy(zero_copy_only=False)))
+
+
+def _near_others(table: pa.Table) -> pa.Table:
+    """The documents of two blocks whose signature agrees with that of another component."""
+    parts, side = table["component"].to_numpy(), table["side"].to_numpy()
+    marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, BINS)
+    cell, near = table["cell"][0].as_py(), np.zeros(len(parts), bool)
+    right = np.flatnonzero(side == cell["j"])
+    for row in np.flatnonzero(side == cell["i"]).tolist():
+        others = right[parts[right] != parts[row]]
+        found = others[(marks[others] == marks[row]).mean(axis=1) >= AGREEMENT]
+        near[found] = True
+        near[row] |= len(found) > 0
+    return table.filter(pa.array(near))
+
+
 def _search_block(shingle_words: int, percent: int):
     """Links between components among the documents of two blocks of one bucket."""
     def run(table: pa.Table) -> pa.Table:
@@ -186,7 +209,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # Documents with equal sets share one node, the smallest id among them.
     nodes = keep(signed.where("print is not null").groupBy("print")
-                 .agg(F.min_by(F.struct("id", "signature", "bands"), "id").alias("first"))
+                 .agg(F.min_by(F.struct("id", "signature", "bands", "n_shingles"), "id").alias("first"))
                  .select("print", "first.*").where("id is not null"), "nodes")
     members = nodes.select("id", F.explode("bands").alias("bucket"))
     centres = members.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("size")).where("size > 1")
@@ -194,9 +217,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     pairs = keep(members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(),
                  "pairs")
 
-    # Only documents that share a bucket are read again for their full sets.
-    wanted = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    wanted = keep(rows_with_keys(texts, wanted, "id"), "texts")
+    # Signatures and set sizes rule out most pairs; only documents of the others are read again for their full sets.
+    of = lambda end: nodes.select(F.col("id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("signature").alias(f"mark_{end}"))
+    less, more = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    pairs = keep(pairs.join(of("a"), "a").join(of("b"), "b").where(100 * less >= percent * more)
+                 .select("a", "b", (less < SURE).alias("sure"), "mark_a", "mark_b").mapInArrow(_agreeing, "a long, b long"), "near-pairs")
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        return keep(rows_with_keys(texts, keep(ids.distinct(), "wanted"), "id"), "texts")
+
+    wanted = texts_of(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))))
     linked = keep(
         pairs.join(wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -221,8 +251,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                   F.col("is_main"), 0).otherwise(blocks("mains")))))
               .select("id", "component", "side", F.struct("bucket", F.least("side", "meets").alias("i"),
                                                           F.greatest("side", "meets").alias("j")).alias("cell")))
-    searched = keep(placed.join(nodes.select("id", "signature"), "id").join(wanted, "id")
-                    .groupBy("cell").applyInArrow(_search_block(shingle_words, percent), "a long, b long"), "links")
+    signed_blocks = placed.join(nodes.select("id", "signature"), "id")
+    near = keep(signed_blocks.groupBy("cell").applyInArrow(_near_others, signed_blocks.schema), "near-others")
+    searched = keep(near.join(texts_of(near.select("id")), "id").groupBy("cell").applyInArrow(_search_block(shingle_words, percent), "a long, b long"), "links")
     joined = connected_components(found.toDF("a", "b").unionByName(searched))
 
     named = (nodes.select("print", "id").join(joined.withColumnRenamed("node", "id"), "id", "left")
