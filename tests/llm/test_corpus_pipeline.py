@@ -42,3 +42,15 @@ def test_texts_without_an_id_of_their_own_stay(spark, sf):
     for some in ("doc_id is null", "doc_id = -1"):
         assert odd.where(some).select("text").distinct().count() > 50
     assert odd.where("doc_id is null").select("shard").distinct().count() > 20
+
+
+def test_columns_that_stages_use_themselves(spark, sf):
+    names = ["score", "shard", "slot", "row_key", "copy", "home", "lang_pred", "ambiguous", "id", "others", "copies", "a.b"]
+    docs = read_table(spark, sf, "documents")
+    docs = docs.select("*", *[F.concat_ws(" ", F.lit(name), "doc_id").alias(name) for name in names])
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES:
+        docs = keep(stage(spark, docs, sf), "stage")
+        assert docs.columns == columns + (["shard_", "slot_"] if name == "sharding" else [])
+    wrong = " or ".join(f"`{name}` <> concat('{name} ', doc_id)" for name in names)
+    assert docs.count() > 500 and docs.where(wrong).isEmpty()
