@@ -7,7 +7,7 @@ reads it again, so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitledger.llm import decontamination, language_id, mixing, near_duplicates, sharding
@@ -16,18 +16,29 @@ from kitledger.sources.tables import read_table
 
 
 ROW_KEY = "row_key"
+USED = ("doc_id", "text")
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add a hash of doc_id and text, which tells rows apart that have no id or share one."""
-    return docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+    """doc_id, text, a hash of both, and all other columns in one, so that none clashes with what a stage adds.
+
+    The hash tells rows apart that have no id or share one.
+    """
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in USED]
+    return docs.select(*USED, F.xxhash64(*USED).alias(ROW_KEY), F.struct(F.lit(None).alias(""), *others).alias("others"))
+
+
+def restored(columns: list[str]) -> list[Column]:
+    """The columns that ``with_row_key`` was given."""
+    return [F.col(c) if c in USED else F.col("others").getField(c).alias(c) for c in columns]
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents without a recognisable language: no letters, or torn between two languages."""
-    model = language_id.fit_languages(with_row_key(docs).select(F.col(ROW_KEY).alias("key"), "text", "lang"))
-    judged = language_id.with_languages(docs, model)
-    return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous")).select(docs.columns)
+    keyed = with_row_key(docs)
+    model = language_id.fit_languages(keyed.select(F.col(ROW_KEY).alias("key"), "text", F.col("others.lang").alias("lang")))
+    judged = language_id.with_languages(keyed, model)
+    return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & ~F.col("ambiguous")).select(restored(docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -43,14 +54,14 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) ->
     keyed = keyed.join(shared, "doc_id", "left").withColumn(
         ROW_KEY, F.when(own, F.col("doc_id")).otherwise(F.shiftrightunsigned(ROW_KEY, 1)))
     groups = near_duplicates.near_duplicates(keyed, ROW_KEY).where("kept").select(ROW_KEY).distinct()
-    return keyed.join(groups.hint("merge"), ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).select(docs.columns)
+    return keyed.join(groups.hint("merge"), ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).select(restored(docs.columns))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that contain a passage of the ``benchmark`` table."""
     keyed = with_row_key(docs)
     leaks = keep(decontamination.find_leaks(keyed, read_table(spark, base, "benchmark"), ROW_KEY).select(ROW_KEY).distinct(), "leaks")
-    return keyed.join(leaks, ROW_KEY, "left_anti").select(docs.columns)
+    return keyed.join(leaks, ROW_KEY, "left_anti").select(restored(docs.columns))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -61,14 +72,24 @@ def mixed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     rates = mixing.mix_documents(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), domains)
     copies = rates.where("copies > 0").select(F.col("doc_id").alias(ROW_KEY), "copies").distinct()
     return (keyed.join(copies.hint("merge"), ROW_KEY)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(restored(docs.columns)))
 
 
 def sharded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Deal the documents out to shards by id, or by text without one, with a gapless slot in each."""
+    """Deal the documents out to shards by id, or by text without one, with a gapless slot in each.
+
+    The new columns are ``shard`` and ``slot``, with "_" after the name while the documents have one of that name.
+    """
     keyed = with_row_key(docs).withColumn("home", F.coalesce("doc_id", ROW_KEY))
     placed = sharding.with_shards(keyed, "home", {"shard": sharding.SHARDS})
-    return sharding.with_slots(placed, "shard", [ROW_KEY]).drop(ROW_KEY, "home")
+    added = []
+    for name in ("shard", "slot"):
+        free = name
+        while free in docs.columns:
+            free += "_"
+        added.append(F.col(name).alias(free))
+    placed = sharding.with_slots(placed, "shard", [ROW_KEY])
+    return placed.select(*restored(docs.columns), *added)
 
 
 STAGES = [
