@@ -26,7 +26,13 @@ def distinct_from(a: Column, b: Column) -> Column:
 
 def upsert_series(target: DataFrame, staged: DataFrame, key: list[str]) -> DataFrame:
     """Unconditional upsert: staged rows replace target rows with the same key; new keys are added."""
-    return target.join(staged.select(*key), key, "left_anti").unionByName(staged.select(*target.columns))
+    return target.join(staged.select(*key), key, "left_anti").unionByName(staged).select(*target.columns)
+
+
+def latest_quotes(loads: DataFrame) -> DataFrame:
+    """One row per ``quote_date``: that of the latest load, of the highest id if a load has several."""
+    return (loads.groupBy("quote_date").agg(F.max_by(F.struct(*loads.columns), F.struct("load_date", "id")).alias("quote"))
+            .select("quote.*"))
 
 
 def conform_to_schema(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | None = None) -> DataFrame:

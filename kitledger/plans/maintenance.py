@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kitledger.functions.company import COMPANY_NAMES
 from kitledger.operators import maintenance as ops
 from kitledger.operators.orders import current_orders
+from kitledger.sources.store import TableStore
 from kitledger.sources.tables import Tables
 
 
@@ -23,6 +25,28 @@ def patch_from_corrections(spark: SparkSession, base: str) -> DataFrame:
     return ops.patch_from_corrections(orders, fixes, ["company_id"], ["company_name"])
 
 
+def upsert_series(spark: SparkSession, base: str, store: TableStore | None = None) -> DataFrame:
+    """Bring the stored index quotes up to date with the loads that came since; returns the whole stored table.
+
+    Quotes are sent again when they are corrected, and the latest load always
+    wins, also where it has no value.  The last stored load is read again, as
+    it may have been incomplete; a rerun changes nothing.
+    """
+    store = store or TableStore.default(spark, base)
+    loads = Tables(spark, base).daily_index
+    stored = store.read("daily_index")
+    if stored is None:
+        stored = loads.limit(0)
+    last = F.coalesce(stored.agg(F.max("load_date")).scalar(), F.lit("0001-01-01").cast("date"))
+    staged = ops.latest_quotes(loads.filter(F.col("load_date") >= last))
+    store.publish({"daily_index": ops.upsert_series(stored, staged, ["quote_date"])})
+    return store.read("daily_index")
+
+
+UPSERT_SERIES_SQL = """
+SELECT * FROM daily_index QUALIFY row_number() OVER (PARTITION BY quote_date ORDER BY load_date DESC, id DESC) = 1
+"""
+
 PATCH_FROM_CORRECTIONS_SQL = """
 WITH current_orders AS (
   SELECT * FROM sales_orders

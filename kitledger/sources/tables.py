@@ -14,6 +14,7 @@ SOURCE_TABLES = (
     "products", "production_boms", "inventory_snapshots", "forecast_uploads",
     "sales_orders", "shipments", "purchase_orders", "supplier_receipts",
     "account_invoices", "tickets", "surveys", "storefront_scrapes",
+    "standard_costs", "category_to_company", "journal_entries", "daily_index",
 )
 
 

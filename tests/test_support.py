@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kitledger.operators import maintenance as mops
 from kitledger.operators import support as ops
+from kitledger.plans import maintenance
 from kitledger.plans import support as plans
 from kitledger.sources.store import TableStore
 
@@ -21,6 +22,7 @@ CASES = [
 STORE_CASES = [
     (plans.upsert_tickets, plans.UPSERT_TICKETS_SQL),
     (plans.upsert_surveys, plans.UPSERT_SURVEYS_SQL),
+    (maintenance.upsert_series, maintenance.UPSERT_SERIES_SQL),
 ]
 
 
@@ -98,7 +100,6 @@ def test_repair_and_patch(spark):
 
 
 def test_patch_company_names_matches_sql(spark, sf, duck, matches_sql):
-    from kitledger.plans import maintenance
     matches_sql(maintenance.patch_from_corrections(spark, sf), duck, maintenance.PATCH_FROM_CORRECTIONS_SQL)
 
 
@@ -110,3 +111,18 @@ def test_tied_ticket_rows_are_refused(spark, sf):
     staged = plans.ticket_batches(tied)[1]
     with pytest.raises(ValueError):
         plans.mops.one_row_per_key(staged, ["id"])
+
+
+def test_quotes_follow_weekly_loads(spark, tmp_path):
+    day = lambda n: dt.date(2024, 1, n)
+    columns = "id long, quote_date date, close double, load_date date"
+    loads = [(1, day(2), 10.0, day(6)), (2, day(3), 11.0, day(6)),
+             (3, day(3), None, day(13)), (4, day(8), 12.0, day(13)),  # a correction without a value
+             (5, day(8), 12.5, day(13)), (6, day(2), 10.5, day(20))]
+    base, store = str(tmp_path), TableStore(spark, str(tmp_path / "store"))
+    # The second load arrives in two parts.
+    for known, want in ((2, {2: 10.0, 3: 11.0}), (4, {2: 10.0, 3: None, 8: 12.0}), (5, {2: 10.0, 3: None, 8: 12.5}),
+                        (6, {2: 10.5, 3: None, 8: 12.5}), (6, {2: 10.5, 3: None, 8: 12.5})):
+        spark.createDataFrame(loads[:known], columns).write.mode("overwrite").parquet(f"{base}/daily_index.parquet")
+        rows = maintenance.upsert_series(spark, base, store).collect()
+        assert {r.quote_date.day: r.close for r in rows} == want and len(rows) == len(want)
