@@ -55,6 +55,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted different values; sorting 64-bit hashes is many times faster than numpy's own ``unique``, which builds a hash table."""
+    x = np.sort(x)
+    return x[np.concatenate((np.ones(min(len(x), 1), bool), x[1:] != x[:-1]))]
+
+
 def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, row offsets into the bytes) for blocks of rows; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
