@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitledger.functions.company import company_label
 from kitledger.functions.dates import lit_date, shift_hours
-from kitledger.operators.orders import (SHIPPING_CODES, is_external, is_valid,
+from kitledger.operators.orders import (SHIPPING_CODES, is_external, is_firm, is_valid,
                                         order_lines, running_number, starts_with_ship)
 
 # Channels renamed in demand reports (old name -> reported name).
@@ -273,3 +273,40 @@ def revenue_vs_monthly_index(demand: DataFrame, index: DataFrame, company_label_
                        F.col("value").cast("double").alias("value"))
     return (monthly.unionByName(idx)
             .withColumn("dt", F.make_date(F.col("year"), F.col("month"), F.lit(1))))
+
+
+def _code_pairs(rows: DataFrame, header: list[str], codes: Column) -> DataFrame:
+    """Every pair of different codes in a row's array, as sku_a < sku_b; made inside the row, so nothing is shuffled."""
+    return (rows.select(*header, F.array_sort(F.array_distinct(F.array_compact(codes))).alias("codes"))
+            .select(*header, "codes", F.posexplode("codes").alias("at", "sku_a"))
+            .select(*header, "sku_a", F.explode(F.slice("codes", F.col("at") + 2, F.size("codes"))).alias("sku_b")))
+
+
+def order_bundles(orders: DataFrame, boms: DataFrame, stock: DataFrame, start="2023-07-01", end="2024-06-30",
+                  min_orders: int = 5, min_lift: float = 1.5, warehouse: str = "HQ") -> DataFrame:
+    """SKU pairs that would make a new kit, with how many kits the stock allows.
+
+    ``lift`` says how many times as often a company's external orders hold both SKUs as
+    if customers chose each by itself; pairs of bestsellers alone have about 1.
+    Pairs that an active BOM already puts together are left out.
+    ``stock`` is ``current_stock`` output; a SKU that it lacks counts as 0.
+    """
+    sold = orders.filter(is_firm() & is_external() & (F.col("order_date") >= lit_date(start)) & (F.col("order_date") <= lit_date(end)))
+    is_product = lambda l: (l["line_type"] == "sale") & (l["quantity"] > 0) & ~starts_with_ship(l["product_code"])
+    codes = F.transform(F.filter("lines", is_product), lambda l: l["product_code"])
+    together = (_code_pairs(sold, ["company_id"], codes).groupBy("company_id", "sku_a", "sku_b")
+                .agg(F.count(F.lit(1)).alias("orders_together")).filter(F.col("orders_together") >= min_orders))
+    single = (sold.select("company_id", F.explode(F.array_distinct(codes)).alias("sku"))
+              .groupBy("company_id", "sku").agg(F.count(F.lit(1)).alias("orders")))
+    every = sold.groupBy("company_id").agg(F.count(F.lit(1)).alias("all_orders"))
+    kits = _code_pairs(boms.filter("active"), [], F.col("inputs.product_code")).distinct()
+    held = stock.filter(F.col("warehouse_code") == warehouse).select("product", "qty_available")
+    rows = together.join(kits, ["sku_a", "sku_b"], "left_anti").join(every, "company_id")
+    for side in ("a", "b"):
+        rows = (rows.join(single.toDF("company_id", f"sku_{side}", f"orders_{side}"), ["company_id", f"sku_{side}"])
+                .join(held.toDF(f"sku_{side}", f"stock_{side}"), f"sku_{side}", "left"))
+    lift = F.col("orders_together") * F.col("all_orders") / (F.col("orders_a") * F.col("orders_b"))
+    possible = F.least(*(F.coalesce(f"stock_{side}", F.lit(0.0)) for side in ("a", "b")))
+    return (rows.withColumn("lift", lift).filter(F.col("lift") >= min_lift)
+            .select("company_id", "sku_a", "sku_b", "orders_together", "orders_a", "orders_b", "lift",
+                    F.greatest(F.floor(possible), F.lit(0)).cast("long").alias("kits_possible")))
