@@ -289,7 +289,7 @@ def order_bundles(orders: DataFrame, boms: DataFrame, stock: DataFrame, start="2
     ``lift`` says how many times as often a company's external orders hold both SKUs as
     if customers chose each by itself; pairs of bestsellers alone have about 1.
     Pairs that an active BOM already puts together are left out.
-    ``stock`` is ``current_stock`` output; a SKU that it lacks counts as 0.
+    ``stock`` is ``current_stock`` output; ``kits_possible`` is NULL if it doesn't know one of the SKUs.
     """
     sold = orders.filter(is_firm() & is_external() & (F.col("order_date") >= lit_date(start)) & (F.col("order_date") <= lit_date(end)))
     is_product = lambda l: (l["line_type"] == "sale") & (l["quantity"] > 0) & ~starts_with_ship(l["product_code"])
@@ -306,7 +306,7 @@ def order_bundles(orders: DataFrame, boms: DataFrame, stock: DataFrame, start="2
         rows = (rows.join(single.toDF("company_id", f"sku_{side}", f"orders_{side}"), ["company_id", f"sku_{side}"])
                 .join(held.toDF(f"sku_{side}", f"stock_{side}"), f"sku_{side}", "left"))
     lift = F.col("orders_together") * F.col("all_orders") / (F.col("orders_a") * F.col("orders_b"))
-    possible = F.least(*(F.coalesce(f"stock_{side}", F.lit(0.0)) for side in ("a", "b")))
+    possible = F.when(F.col("stock_a").isNotNull() & F.col("stock_b").isNotNull(), F.floor(F.least("stock_a", "stock_b")))
     return (rows.withColumn("lift", lift).filter(F.col("lift") >= min_lift)
             .select("company_id", "sku_a", "sku_b", "orders_together", "orders_a", "orders_b", "lift",
-                    F.greatest(F.floor(possible), F.lit(0)).cast("long").alias("kits_possible")))
+                    F.when(possible < 0, 0).otherwise(possible).cast("long").alias("kits_possible")))
