@@ -9,64 +9,58 @@ from kitledger.operators.bom import explode_bom
 from kitledger.session import scratch_root
 
 
-def _on_cycles_or_between(links: DataFrame) -> DataFrame:
-    """Links left when products that nothing feeds, or that feed nothing, are taken away again and again."""
-    size = links.count()
-    while True:
-        fed, feeding = links.select(F.col("target").alias("source")), links.select(F.col("source").alias("target"))
-        links = links.join(fed.distinct(), "source", "left_semi").join(feeding.distinct(), "target", "left_semi").checkpoint()
-        left = links.count()
-        if left == size:
-            return links
-        size = left
-
-
-def _least_sources(links: DataFrame) -> DataFrame:
-    """For every node the smallest node that leads to it (itself included), as ``label``."""
-    nodes = links.select("source").union(links.select("target")).distinct()
-    labels = nodes.select(F.col("source").alias("node"), F.col("source").alias("label"))
+# Links that numbers are passed along before the result is stored and looked at.
+HOPS = 8
+
+
+def _ends(links: DataFrame) -> DataFrame:
+    """For every node the smallest node that leads to it (``above``) and that it leads to (``below``), itself included."""
+    nodes = links.select(F.col("source").alias("node")).union(links.select("target")).distinct()
+    ways = (links.select("source", "target", F.lit("down").alias("way"))
+            .union(links.select("target", "source", F.lit("up")))
+            .union(nodes.select("node", "node", F.lit("stay"))).checkpoint())
+    ends = ways.filter("way = 'stay'").select("source", F.col("source").alias("above"), F.col("source").alias("below"))
     while True:
-        passed = links.join(labels.withColumnRenamed("node", "source"), "source").select(F.col("target").alias("node"), "label")
-        known = labels.select("node", "label", F.col("label").alias("before"))
-        labels = (known.unionByName(passed, allowMissingColumns=True)
-                  .groupBy("node").agg(F.min("label").alias("label"), F.min("before").alias("before")).checkpoint())
-        if labels.filter("label < before").isEmpty():
-            return labels.drop("before")
+        for _ in range(HOPS):
+            # Merge joins use one shuffle of the links for all hops, and send nothing through the driver.
+            ends = (ways.join(ends.hint("merge"), "source").groupBy(F.col("target").alias("source"))
+                    .agg(F.min(F.when(F.col("way") != "up", F.col("above"))).alias("above"),
+                         F.min(F.when(F.col("way") != "down", F.col("below"))).alias("below"),
+                         F.min(F.when(F.col("way") == "stay", F.col("above") + F.col("below"))).alias("before")))
+        ends = ends.checkpoint()
+        if ends.filter("above + below < before").isEmpty():
+            return ends.select(F.col("source").alias("node"), "above", "below")
+        ends = ends.drop("before")
 
 
 def strong_groups(links: DataFrame) -> DataFrame:
     """Strongly connected components of a graph: (``node``, ``group``), the group named by its smallest node.
 
-    ``links`` has ``source`` and ``target``.  Nodes on no cycle may come out as
-    groups of their own or not at all.  Every round names each node's smallest
-    source; a node that is its own smallest source heads the component of all
-    that lead back to it under the same name.  Components found are taken out
-    and the rest, with links between different names cut, goes on.  A step
-    is a join and a combined aggregate over node names, checkpointed; the
-    number of steps follows the length of the paths, not the number of nodes.
+    ``links`` has ``source`` and ``target``.  Nodes on no cycle come out as
+    groups of their own or not at all.  Nodes are numbered in random order.
+    Every round finds for each node the smallest number that leads to it and
+    that it leads to.  If both are the same, that node heads its component.
+    All nodes of a component agree in both, so links between nodes that differ
+    are cut, and the rest goes on.  The order being random, the number of
+    rounds follows the logarithm of the number of nodes, and the steps of
+    a round the length of the paths.
     """
     scratch_root(links.sparkSession)
     links = links.select("source", "target").distinct().checkpoint()
-    found = links.select(F.col("source").alias("node"), F.col("source").alias("group")).limit(0)
-    while True:
-        links = _on_cycles_or_between(links)
-        if links.isEmpty():
-            return found
-        labels = _least_sources(links)
-        name = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label"))
-        links = (links.join(name("source"), "source").join(name("target"), "target").filter("source_label = target_label")
-                 .select("source", "target", F.col("source_label").alias("group")).checkpoint())
-        members = reached = labels.filter("node = label").select("node", F.col("label").alias("group")).checkpoint()
-        while not reached.isEmpty():
-            back = links.join(reached.select(F.col("node").alias("target")), "target", "left_semi")
-            reached = (back.select(F.col("source").alias("node"), "group").distinct()
-                       .join(members.select("node"), "node", "left_anti").checkpoint())
-            members = members.unionByName(reached)
-        members = members.checkpoint()
-        found = found.unionByName(members)
-        done = members.select("node")
-        links = (links.join(done.withColumnRenamed("node", "source"), "source", "left_anti")
-                 .join(done.withColumnRenamed("node", "target"), "target", "left_anti").select("source", "target").checkpoint())
+    names = (links.select(F.col("source").alias("node")).union(links.select("target")).distinct()
+             .orderBy(F.xxhash64("node")).select("node", F.monotonically_increasing_id().alias("number")).checkpoint())
+    number = lambda end: names.select(F.col("node").alias(end), F.col("number").alias(f"{end}_number"))
+    links = (links.join(number("source"), "source").join(number("target"), "target")
+             .select(F.col("source_number").alias("source"), F.col("target_number").alias("target")).checkpoint())
+    found = names.select("number", F.col("number").alias("head")).limit(0)
+    while not links.isEmpty():
+        ends = _ends(links)
+        found = found.unionByName(ends.filter("above = below").select(F.col("node").alias("number"), F.col("above").alias("head")))
+        open_ends = ends.filter("above <> below")
+        links = (links.join(open_ends.withColumnRenamed("node", "source"), "source")
+                 .join(open_ends.withColumnRenamed("node", "target"), ["target", "above", "below"]).select("source", "target").checkpoint())
+    members = found.join(names, "number").select("node", "head").checkpoint()
+    return members.join(members.groupBy("head").agg(F.min("node").alias("group")), "head").select("node", "group")
 
 
 def bom_cycles(edges: DataFrame) -> DataFrame:

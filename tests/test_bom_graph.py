@@ -53,6 +53,20 @@ def test_cycles_equal_a_search_from_every_product(spark):
     assert got == _cycles_by_search(rows) and got["S"] == ("S", 1, [3]) and got["é"] == ("z", 2, [1, 7])
 
 
+def test_long_cycle_takes_few_jobs(spark):
+    """A cycle over 60 BOMs: each job leaves some data in the driver, so their number must stay far below the length."""
+    rows = [(i, f"R{i}", f"R{(i + 1) % 60}") for i in range(60)]
+    edges = _edges(spark, rows).checkpoint()
+    spark.sparkContext.setJobGroup("long cycle", "long cycle")
+    try:
+        got = {r.product_code: (r.cycle, r.products, r.bom_ids) for r in ops.bom_cycles(edges).collect()}
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("long cycle"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {f"R{i}": ("R0", 60, [i]) for i in range(60)}
+    assert jobs < 250
+
+
 def test_no_cycle_is_left_without_the_listed_boms(spark, sf):
     edges = bom_ops.bom_edges(plans.Tables(spark, sf).production_boms)
     back = edges.filter("bom_id % 7 = 0").withColumns({"bom_id": -F.col("bom_id"), "output": F.col("input"), "input": F.col("output")})
