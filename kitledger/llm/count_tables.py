@@ -12,14 +12,16 @@ SLICE = 1024
 SUM_TASKS = 32
 
 
-def table_sums(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], size: int) -> np.ndarray:
+def table_sums(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], size: int,
+               kind: type[np.number] = np.int64, tasks: int = SUM_TASKS) -> np.ndarray:
     """Let ``add`` count every batch of ``rows`` into a table of ``size`` numbers, and sum the tables.
 
     A task keeps one table and sends it in slices; each slice is summed as its
-    parts arrive, so no task or driver ever holds more than one table.
+    parts arrive, so no task or driver ever holds more than one table.  The
+    slices are summed in ``tasks`` tasks; each costs a Spark job.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size, np.int64)
+        table = np.zeros(size, kind)
         for batch in batches:
             add(batch, table)
         slices = table.reshape(-1, SLICE)
@@ -31,12 +33,12 @@ def table_sums(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for at, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                sums[at] = sums.get(at, 0) + np.frombuffer(counts, np.int64)
+                sums[at] = sums.get(at, 0) + np.frombuffer(counts, kind)
         yield pa.RecordBatch.from_pydict({"slice": pa.array(list(sums), pa.int32()),
                                           "counts": pa.array([v.tobytes() for v in sums.values()], pa.binary())})
 
     schema = "slice int, counts binary"
-    result = np.zeros((size // SLICE, SLICE), np.int64)
-    for part in rows.mapInArrow(count, schema).repartition(SUM_TASKS, "slice").mapInArrow(total, schema).toLocalIterator():
-        result[part["slice"]] = np.frombuffer(part["counts"], np.int64)
+    result = np.zeros((size // SLICE, SLICE), kind)
+    for part in rows.mapInArrow(count, schema).repartition(tasks, "slice").mapInArrow(total, schema).toLocalIterator():
+        result[part["slice"]] = np.frombuffer(part["counts"], kind)
     return result.reshape(-1)

@@ -4,7 +4,7 @@ Documents are read in overlapping passages.  Words weigh by how few passages of
 the whole corpus have them.  A randomised SVD of TF-IDF passages, its products
 summed over tasks, gives a latent space in which document passages near a
 benchmark item are candidates.  It is fitted on the benchmark's passages and
-on a sample of corpus passages that share words with them, and has far fewer
+on every corpus passage that shares enough words with one of them, and has far fewer
 dimensions than there are passages: words that occur together fall together, so a
 passage is also near when other words say the same.  Each candidate is
 compared word by word: the longest common subsequence has to cover most of the
@@ -19,12 +19,12 @@ does not grow with the benchmark.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from heapq import nsmallest
 from itertools import batched
-from operator import itemgetter
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +41,14 @@ ITEM_WORDS = 64  # longer benchmark items are searched in pieces of this many wo
 ITEMS = 256  # that share a latent space, which has one dimension for each
 GROUP = 16  # items whose nearness to a passage is first bounded together
 BLOCKS = 4  # latent spaces searched in one pass, of about 25 MB each
-RELATED = 4096  # corpus passages that the latent space is fitted on besides a block of items: those with the least hash
-FEATURES = 1 << 14
+FEATURES = 1 << 14  # words of a latent space: those of its items, then the ones that most related passages have
+# So many related passages take one task, which sends sums of up to 16 MB, and four times as many take two: what a task
+# reads and what all tasks send grow more slowly than the corpus.
+FIT_PASSAGES = 1 << 14
+FIT_SUMS = 4  # tasks that add these up
+# All related passages of the corpus together count as this many, or as many as they are if fewer, so that items keep
+# their weight in a corpus of any size.
+CORPUS_WEIGHT = 4096
 # How much an item's passage counts beside one of the corpus when fitting.  A larger weight keeps items apart better, a
 # smaller one lets words that occur together replace each other more.
 ITEM_WEIGHT = 3.0
@@ -84,28 +90,29 @@ def _places(words: list[int]) -> dict[int, int]:
     return found
 
 
-def latent_basis(passages: DataFrame, features: int, rank: int) -> np.ndarray:
-    """An orthonormal basis (features, rank) near sparse rows (at array<int>, weight array<double>).
+def word_counts(batch: pa.RecordBatch, table: np.ndarray) -> None:
+    """Count for every word the passages that have it, from their lists of words; the last cell counts passages."""
+    cells, bounds = _listed(batch.column(0))
+    passage = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+    kept = distinct((passage << np.uint64(WORD_BITS)) | cells.astype(np.uint64))
+    table[:1 << WORD_BITS] += np.bincount((kept & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64), minlength=1 << WORD_BITS)
+    table[1 << WORD_BITS] += len(bounds) - 1
+
+
+def _listed(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """All words of a column of lists, and where each list begins and ends."""
+    bounds = lists.offsets.to_numpy()
+    return lists.flatten().to_numpy().astype(np.int64), (bounds - bounds[0]).astype(np.int64)
 
-    Randomised: a random matrix is sent through the rows twice, with the
-    product of every partition summed, and made orthonormal each time.
-    """
-    basis = np.random.default_rng(29).normal(size=(features, rank)).astype(np.float32)
-    for _ in range(3):
-        def products(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
-            for batch in batches:
-                for at, weight in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    weight = np.array(weight, np.float32)
-                    total[at] += np.outer(weight, weight @ basis[at])  # a row names each feature once
-            rows = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_pydict({"at": pa.array(rows, pa.int32()), "row": pa.array([total[k].tobytes() for k in rows], pa.binary())})
-
-        total = np.zeros_like(basis)
-        for part in passages.mapInArrow(products, "at int, row binary").toLocalIterator():
-            total[part["at"]] += np.frombuffer(part["row"], np.float32)
-        basis, _ = np.linalg.qr(total)
-    return basis
+
+def add_products(row: np.ndarray, at: np.ndarray, part: np.ndarray, basis: np.ndarray, total: np.ndarray) -> None:
+    """Add A'A times ``basis`` to ``total``, for a sparse A with ``part`` at (row, at), in order of rows."""
+    few = 16  # rows that are multiplied together; more share fewer of their features
+    for some in np.split(np.arange(len(row)), np.flatnonzero(np.diff(row // few)) + 1) if len(row) else []:
+        found, place = np.unique(at[some], return_inverse=True)
+        rows = np.zeros((few, len(found)), np.float32)
+        rows[row[some] % few, place] = part[some]
+        total[found] += rows.T @ (rows @ basis[found])
 
 
 class Block:
@@ -119,34 +126,39 @@ class Block:
         self.answers = [_places(i["answer"]) for i in items]
         self.most = np.zeros(1 << WORD_BITS, np.float32)  # the largest part that a word has in any item
         self.name_features(np.unique(np.concatenate(self.own)))
-        for at, row in self.sparse(self.own):
-            self.most[self.cells[at]] = np.maximum(self.most[self.cells[at]], row)
+        _, at, part = self.sparse(*self.own_words())
+        np.maximum.at(self.most, self.cells[at], part.astype(np.float32))
+
+    def own_words(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.concatenate(self.own), np.cumsum([0, *map(len, self.own)])
 
     def name_features(self, cells: np.ndarray) -> None:
         self.cells = cells
         self.feature = np.full(1 << WORD_BITS, -1, np.int32)
         self.feature[cells] = np.arange(len(cells))
 
-    def sparse(self, passages: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The TF-IDF row of every passage, of length 1 before words that are no feature are left out."""
-        rows = []
-        for words in passages:
-            cells, times = np.unique(words, return_counts=True)
-            row, at = times * self.weights[cells], self.feature[cells]
-            rows.append((at[at >= 0], row[at >= 0] / max(np.linalg.norm(row), 1e-12)))
-        return rows
-
-    def fit(self, spark: SparkSession, related: list[np.ndarray]) -> None:
-        """Make the latent space from the items and related passages of the corpus."""
-        others, times = np.unique(np.concatenate([np.zeros(0, np.int64), *map(np.unique, related)]), return_counts=True)
-        common = others[times > 1][np.argsort(-times[times > 1], kind="stable")]
+    def sparse(self, cells: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The TF-IDF rows of passages as (row, feature, part), of length 1 before words that are no feature are left out."""
+        row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        words, times = np.unique((row << WORD_BITS) | cells, return_counts=True)
+        row, cells = words >> WORD_BITS, words & ((1 << WORD_BITS) - 1)
+        part, at = times * self.weights[cells], self.feature[cells]
+        part /= np.maximum(np.sqrt(np.bincount(row, part ** 2)), 1e-12)[row]
+        return row[at >= 0], at[at >= 0], part[at >= 0]
+
+    def fit(self, related: DataFrame) -> None:
+        """Make the latent space from the items and all related passages of the corpus (words array<int>)."""
+        counts = table_sums(related, word_counts, (1 << WORD_BITS) + SLICE, tasks=FIT_SUMS)
+        passages, held = int(counts[1 << WORD_BITS]), counts[:1 << WORD_BITS]
         own = np.unique(np.concatenate(self.own))
-        self.name_features(np.concatenate((own, common[~np.isin(common, own)][:max(FEATURES - len(own), 0)])))
-        items = self.sparse(self.own)
-        rows = [(at.tolist(), (row * weight).tolist()) for part, weight in ((items, ITEM_WEIGHT), (self.sparse(related), 1.0)) for at, row in part]
-        passages = spark.createDataFrame(rows, "at array<int>, weight array<double>").coalesce(4)
-        directions = latent_basis(passages, len(self.cells), min(len(items), len(self.cells))).astype(np.float32)
-        latent = np.stack([row.astype(np.float32) @ directions[at] for at, row in items])
+        held[own] = 0
+        common = np.argsort(-held, kind="stable")[:max(FEATURES - len(own), 0)]
+        self.name_features(np.concatenate((own, common[held[common] > 1])))
+        row, at, part = self.sparse(*self.own_words())
+        items = np.zeros((len(self.own), len(self.cells)), np.float32)
+        items[row, at] = part
+        directions = self.latent_basis(related.coalesce(isqrt(passages // FIT_PASSAGES) + 1), items, min(CORPUS_WEIGHT / max(passages, 1), 1.0))
+        latent = items @ directions
         latent /= np.maximum(np.linalg.norm(latent, axis=1), 1e-6)[:, None]
         # What one use of a word adds to a passage's product with each item in the latent space; the last row is for other words.
         self.products = np.zeros((len(self.cells) + 1, len(items)), np.float32)
@@ -157,17 +169,26 @@ class Block:
         self.most[:] = 0
         self.most[self.cells] = np.maximum(self.group_most[:-1].max(axis=1), 0) / self.weights[self.cells]
 
-    def related(self, hashes: np.ndarray, bounds: np.ndarray, below: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Passages that may be near an item, each with a hash of its words that is less than ``below``."""
-        for cells, _, start, end, _, near in self.passages(hashes, bounds):
-            near = near[(start[near] // STRIDE) % 2 == 0]
-            first, last = start[near], end[near]
-            # The sum of every word times 2 k + 1 at its place k of the passage, from running sums over all words.
-            words, places = (np.concatenate(([0], np.cumsum(x))) for x in (cells, cells * (2 * np.arange(len(cells)) + 1)))
-            total = places[last] - places[first] - 2 * first * (words[last] - words[first])
-            key = mix(total.astype(np.uint64)) >> np.uint64(1)
-            for k in np.flatnonzero(key < np.uint64(below)).tolist():
-                yield int(key[k]), cells[first[k]:last[k]]
+    def latent_basis(self, related: DataFrame, items: np.ndarray, weight: float) -> np.ndarray:
+        """An orthonormal basis (features, dimensions) near the items and, counted ``weight`` times each, the related passages.
+
+        Randomised: a random matrix is sent through all passages three times,
+        with the products summed over tasks, and made orthonormal each time.
+        """
+        context = related.sparkSession.sparkContext
+        basis = np.random.default_rng(29).normal(size=(items.shape[1], min(items.shape))).astype(np.float32)
+        for _ in range(3):
+            shared = context.broadcast((self, basis))
+
+            def add(batch: pa.RecordBatch, table: np.ndarray, shared: Broadcast = shared) -> None:
+                block, basis = shared.value
+                add_products(*block.sparse(*_listed(batch.column(0))), basis, table[:basis.size].reshape(basis.shape))
+
+            total = table_sums(related, add, -(-basis.size // SLICE) * SLICE, np.float32, FIT_SUMS)[:basis.size].reshape(basis.shape)
+            shared.destroy()
+            basis, _ = np.linalg.qr(weight * total + ITEM_WEIGHT ** 2 * (items.T @ (items @ basis)))
+            basis = basis.astype(np.float32)
+        return basis
 
     def passages(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Cut the words of some texts into passages: cells, rows, starts, ends, sums of squared weights, and which may be near an item."""
@@ -242,38 +263,43 @@ def benchmark_items(rows: Iterator, answered: bool) -> Iterator[dict]:
                 yield {"item_id": row["item_id"], "words": piece.tolist(), "answer": answer or piece.tolist()}
 
 
-def related_passages(texts: DataFrame, blocks: list[Block]) -> Iterator[list[np.ndarray]]:
-    """For each block up to ``RELATED`` different passages of the corpus that share words with its items, chosen by hash from all there are."""
+def related_passages(texts: DataFrame, blocks: list[Block]) -> DataFrame:
+    """Every different passage of the corpus that may be near an item: hash, the blocks of those items as bits, words."""
     shared = texts.sparkSession.sparkContext.broadcast(blocks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen: list[dict[int, np.ndarray]] = [{} for _ in shared.value]
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0)):
                 hashes, _, bounds = hash_words(data, offsets, LETTER_VALUES)
-                for k, block in enumerate(shared.value):
-                    chosen[k].update(block.related(hashes, bounds, max(chosen[k]) if len(chosen[k]) >= RELATED else 1 << 63))
-                    if len(chosen[k]) > RELATED:
-                        chosen[k] = dict(nsmallest(RELATED, chosen[k].items(), key=itemgetter(0)))
-        for k, passages in enumerate(chosen):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(passages), k), pa.int32()), pa.array(list(passages), pa.int64()),
-                                              pa.array(list(passages.values()), pa.list_(pa.int64()))], names=["block", "hash", "words"])
-
-    rows = texts.select("text").mapInArrow(run, "block int, hash long, words array<long>")
-    if len(blocks) > 1:
-        rows = keep(rows, "related")
-    for k in range(len(blocks)):
-        chosen = rows.filter(F.col("block") == k).dropDuplicates(["hash"]).orderBy("hash").limit(RELATED)
-        yield [np.array(r["words"], np.int64) for r in chosen.collect()]
+                for found in zip(*(block.passages(hashes, bounds) for block in shared.value), strict=True):
+                    cells, _, start, end, _, _ = found[0]
+                    bits = np.zeros(len(start), np.int64)
+                    for k, (*_, near) in enumerate(found):
+                        bits[near] |= 1 << k
+                    some = np.flatnonzero(bits)
+                    first, last = start[some], end[some]
+                    # The sum of every hash times 2 k + 1 at its place k of the passage, from running sums over all words.
+                    odd = 2 * np.arange(len(hashes), dtype=np.uint64) + np.uint64(1)
+                    words, places = (np.concatenate((np.zeros(1, np.uint64), np.cumsum(x))) for x in (hashes, hashes * odd))
+                    total = places[last] - places[first] - np.uint64(2) * first.astype(np.uint64) * (words[last] - words[first])
+                    ends = np.cumsum(last - first)
+                    inside = np.arange(ends[-1] if len(ends) else 0) + np.repeat(last - ends, last - first)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(mix(total).view(np.int64)), pa.array(bits[some]),
+                         pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(cells[inside], pa.int32()))],
+                        names=["hash", "blocks", "words"])
+
+    rows = texts.select("text").mapInArrow(run, "hash long, blocks long, words array<int>")
+    return rows.groupBy("hash").agg(F.bit_or("blocks").alias("blocks"), F.first("words").alias("words"))
 
 
 def _search(texts: DataFrame, items: list[dict], weights: np.ndarray, schema: str) -> DataFrame:
     """Leaks of a bounded number of items, in one pass over ``texts`` (text, id) after one that fits the latent spaces."""
-    spark = texts.sparkSession
     blocks = [Block(list(some), weights) for some in batched(items, ITEMS)]
-    for block, related in zip(blocks, related_passages(texts, blocks), strict=True):
-        block.fit(spark, related)
-    shared = spark.sparkContext.broadcast(blocks)
+    related = keep(related_passages(texts, blocks), "related")
+    for k, block in enumerate(blocks):
+        block.fit(related.filter(F.col("blocks").bitwiseAND(1 << k) != 0).select("words"))
+    shared = texts.sparkSession.sparkContext.broadcast(blocks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [pa.array([item["item_id"] for item in block.items]) for block in shared.value]

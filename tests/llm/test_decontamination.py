@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from kitledger.llm import decontamination
 from kitledger.llm.decontamination import LEAST_COSINE, _places, common_order, find_leaks, leaked_documents
 from kitledger.sources.tables import read_table
@@ -94,3 +96,32 @@ def test_finds_what_plain_word_weights_miss(spark):
         a, b = weigh(words), weigh(dict(docs)[10_000 + k].split())
         plain = sum(a[w] * b.get(w, 0) for w in a) / math.sqrt(sum(v * v for v in a.values()) * sum(v * v for v in b.values()))
         assert plain < LEAST_COSINE < found[10_000 + k, k]
+
+
+def test_latent_space_is_fitted_on_every_related_passage(spark):
+    """Made-up topics of 16 words, of which a document has 12 beside random words, in a corpus of 9,000 passages."""
+    rng = random.Random(11)
+    topics = [[f"t{k}w{j}" for j in range(16)] for k in range(4)]
+    texts = [" ".join(rng.sample(topics[k % 4], 12) + rng.sample([f"n{j}" for j in range(300)], 3)) for k in range(9000)]
+    texts = sorted({*texts, *(" ".join(t[:9] + t[12:]) for t in topics)})
+    items = [" ".join(t[:12]) for t in topics]
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4),
+                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+
+    held = Counter(word for text in texts for word in text.split())
+    place = {word: k for k, word in enumerate(held)}
+
+    def rows(passages):
+        parts = np.zeros((len(passages), len(place)))
+        for part, passage in zip(parts, passages, strict=True):
+            for word in passage.split():
+                part[place[word]] = math.log((len(texts) + 1) / (held[word] + 1) + 1)
+        return parts / np.linalg.norm(parts, axis=1)[:, None]
+
+    corpus, sought = rows(texts), rows(items)
+    shared = decontamination.CORPUS_WEIGHT / len(texts) * corpus.T @ corpus + decontamination.ITEM_WEIGHT ** 2 * sought.T @ sought
+    space = np.linalg.eigh(shared)[1][:, -len(items):]
+    latent = sought @ space
+    exact = corpus @ space @ (latent / np.linalg.norm(latent, axis=1)[:, None]).T
+    assert {texts.index(" ".join(t[:9] + t[12:])) for t in topics} <= {r.doc_id for r in found}
+    assert max(abs(r.cosine - min(exact[r.doc_id, r.item_id], 1)) for r in found) < 1e-3
